@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from sitestream.functions.money import cents
 from sitestream.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
-from sitestream.operators.reports import COUNT, with_kind
+from sitestream.operators.reports import count_rows, with_kind
 
-ZERO = F.lit(0).cast("decimal(18,2)")
+def zero_money():
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def conversions(landed: DataFrame) -> DataFrame:
@@ -26,9 +27,9 @@ def conversions(landed: DataFrame) -> DataFrame:
 def campaign_daily_revenue(landed: DataFrame) -> DataFrame:
     c = conversions(landed)
     return c.groupBy("date", "campaign_id").agg(
-        COUNT.alias("conversions"),
+        count_rows().alias("conversions"),
         F.count("value").alias("valued"),
-        F.coalesce(F.sum("value"), ZERO).cast("decimal(18,2)").alias("revenue"),
+        F.coalesce(F.sum("value"), zero_money()).cast("decimal(18,2)").alias("revenue"),
         F.sum((F.col("value") < 0).cast("long")).alias("refunds"),
     ).withColumn("refunds", F.coalesce("refunds", F.lit(0)).cast("long"))
 
@@ -47,7 +48,7 @@ def product_revenue_rank(landed: DataFrame) -> DataFrame:
 def conversion_value_stats_by_campaign(landed: DataFrame) -> DataFrame:
     c = conversions(landed).where(F.col("value").isNotNull())
     return c.groupBy("campaign_id").agg(
-        COUNT.alias("n"),
+        count_rows().alias("n"),
         F.min("value").cast("decimal(12,2)").alias("min_value"),
         F.max("value").cast("decimal(12,2)").alias("max_value"),
         F.avg(F.col("value").cast("double")).alias("mean_value"),
@@ -74,7 +75,7 @@ def product_funnel(landed: DataFrame) -> DataFrame:
         n(inter & (it == "purchase")).alias("purchases"),
         F.countDistinct(F.when(inter, F.col("user_id"))).alias("users"),
         n(conv).alias("conversions"),
-        F.coalesce(F.sum(F.when(conv, cents("conversion_value"))), ZERO).cast("decimal(18,2)").alias("revenue"),
+        F.coalesce(F.sum(F.when(conv, cents("conversion_value"))), zero_money()).cast("decimal(18,2)").alias("revenue"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitestream.operators.reports import COUNT, with_kind
+from sitestream.operators.reports import count_rows, with_kind
 
 
 def email_norm(col: str = "email"):
@@ -26,7 +26,7 @@ def repeat_signup_emails(landed: DataFrame) -> DataFrame:
         .groupBy("email_norm")
         .agg(
             F.countDistinct("user_id").alias("users"),
-            COUNT.alias("signups"),
+            count_rows().alias("signups"),
             F.min("timestamp").alias("first_signup"),
             F.max("timestamp").alias("last_signup"),
         )
@@ -66,5 +66,5 @@ def identity_components(landed: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     edges = signup_emails(landed).select("user_id", F.col("email_norm").alias("key")).distinct()
     labels = connected_users(edges)
-    sizes = labels.groupBy("label").agg(COUNT.alias("size"))
+    sizes = labels.groupBy("label").agg(count_rows().alias("size"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("component"), "size")

@@ -79,9 +79,13 @@ def landed_rows(timed: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def reject_reason() -> Column:
-    """First reason that applies to a record of ``with_event_time`` output, else null."""
+    """Why a record of ``with_event_time`` output does not land; null when it lands.
+
+    A record with an event time always lands, even if a typed field was nulled.
+    """
     return (
-        F.when(F.col("empty_body"), F.lit("empty_payload"))
+        F.when(F.col("event_time").isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("empty_body"), F.lit("empty_payload"))
         .when(F.col("malformed"), F.lit("malformed"))
         .when(F.col("timestamp").isNull(), F.lit("missing_timestamp"))
         .when(F.col("event_time").isNull(), F.lit("invalid_timestamp"))

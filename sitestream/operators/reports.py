@@ -14,7 +14,9 @@ from sitestream.functions.kinds import event_kind
 from sitestream.functions.money import cents
 from sitestream.functions.times import utc_date, utc_hour, week_monday
 
-COUNT = F.count(F.lit(1))
+def count_rows():
+    """Number of rows in a group."""
+    return F.count(F.lit(1))
 
 
 def with_kind(landed: DataFrame) -> DataFrame:
@@ -27,11 +29,11 @@ def page_path(col: str = "page_url"):
 
 
 def daily_kind_counts(landed: DataFrame) -> DataFrame:
-    return with_kind(landed).groupBy("date", "event_kind").agg(COUNT.alias("rows"))
+    return with_kind(landed).groupBy("date", "event_kind").agg(count_rows().alias("rows"))
 
 
 def hourly_kind_counts(landed: DataFrame) -> DataFrame:
-    return with_kind(landed).groupBy(utc_hour("timestamp").alias("hour"), "event_kind").agg(COUNT.alias("rows"))
+    return with_kind(landed).groupBy(utc_hour("timestamp").alias("hour"), "event_kind").agg(count_rows().alias("rows"))
 
 
 def daily_active_users(landed: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def daily_active_users(landed: DataFrame) -> DataFrame:
 
 def new_users_daily(landed: DataFrame) -> DataFrame:
     first = landed.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("timestamp").alias("first_ts"))
-    return first.groupBy(utc_date("first_ts").alias("date")).agg(COUNT.alias("new_users"))
+    return first.groupBy(utc_date("first_ts").alias("date")).agg(count_rows().alias("new_users"))
 
 
 def user_activity_summary(landed: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def weekly_retention_cohorts(landed: DataFrame) -> DataFrame:
     # One row per (user, active week): a hot user adds only its week count here.
     cohort = weeks.withColumn("cohort", F.min("week").over(Window.partitionBy("user_id")))
     sized = cohort.groupBy("cohort").agg(F.countDistinct("user_id").alias("cohort_size"))
-    active = cohort.groupBy("cohort", "week").agg(COUNT.alias("users"))
+    active = cohort.groupBy("cohort", "week").agg(count_rows().alias("users"))
     return active.join(sized, "cohort").select(
         F.col("cohort").cast("string").alias("cohort_week"),
         (F.datediff("week", "cohort") / 7).cast("int").alias("week_offset"),
@@ -87,7 +89,7 @@ def clicks(landed: DataFrame) -> DataFrame:
 def top_pages_daily(landed: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most clicked page URLs of each date (ties to the smaller URL)."""
     per_page = (
-        clicks(landed).where(F.col("page_url").isNotNull()).groupBy("date", "page_url").agg(COUNT.alias("clicks"))
+        clicks(landed).where(F.col("page_url").isNotNull()).groupBy("date", "page_url").agg(count_rows().alias("clicks"))
     )
     w = Window.partitionBy("date").orderBy(F.desc("clicks"), F.asc("page_url"))
     ranked = per_page.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -95,7 +97,7 @@ def top_pages_daily(landed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def referrer_daily_mix(landed: DataFrame) -> DataFrame:
-    per = clicks(landed).groupBy("date", "referrer").agg(COUNT.alias("clicks"))
+    per = clicks(landed).groupBy("date", "referrer").agg(count_rows().alias("clicks"))
     day_total = F.sum("clicks").over(Window.partitionBy("date"))
     return per.withColumn("share", F.col("clicks") / day_total)
 
@@ -115,7 +117,7 @@ def click_view_ratio_by_page(landed: DataFrame) -> DataFrame:
 
 def landed_partition_inventory(landed: DataFrame) -> DataFrame:
     return with_kind(landed).groupBy("date").agg(
-        COUNT.alias("rows"),
+        count_rows().alias("rows"),
         F.countDistinct("event_kind").cast("int").alias("kinds"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
@@ -124,4 +126,4 @@ def landed_partition_inventory(landed: DataFrame) -> DataFrame:
 
 def signup_source_daily(landed: DataFrame) -> DataFrame:
     s = with_kind(landed).where(F.col("event_kind") == "user_signup")
-    return s.groupBy("date", "signup_source").agg(COUNT.alias("signups"), F.countDistinct("user_id").alias("users"))
+    return s.groupBy("date", "signup_source").agg(count_rows().alias("signups"), F.countDistinct("user_id").alias("users"))

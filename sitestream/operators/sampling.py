@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitestream.operators.reports import COUNT, clicks, page_path, with_kind
+from sitestream.operators.reports import count_rows, clicks, page_path, with_kind
 
 # HyperLogLog++ relative standard deviation; 1% keeps estimates well inside 5%.
 DISTINCT_RSD = 0.01
@@ -29,7 +29,7 @@ def approx_conversion_quantiles(landed: DataFrame) -> DataFrame:
         (F.col("event_kind") == "conversion_event") & F.col("conversion_value").isNotNull()
     )
     q = F.percentile_approx("conversion_value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    agg = c.groupBy("campaign_id").agg(COUNT.alias("n"), q.alias("q"))
+    agg = c.groupBy("campaign_id").agg(count_rows().alias("n"), q.alias("q"))
     return agg.select(
         "campaign_id",
         "n",
