@@ -9,7 +9,9 @@ once: after a failure Spark may hand a partition's rows to the writer again.
 from __future__ import annotations
 
 import logging
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -69,7 +71,12 @@ class JsonLinesRowWriter:
 def row_stream(
     df: DataFrame, writer, checkpoint: str, trigger: dict | None = None, query_name: str | None = None
 ) -> DataStreamWriter:
-    """Stream every row, as JSON text, to a per-row writer on the executors."""
+    """Stream every row, as JSON text, to a per-row writer on the executors.
+
+    The writer classes of this module travel by value to the Python workers,
+    so executors need nothing installed beyond PySpark and pyarrow.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), ROW_JSON_OPTIONS).alias("row"))
     w = rows.writeStream.foreach(writer).option("checkpointLocation", checkpoint)
     if query_name:
