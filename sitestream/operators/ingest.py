@@ -36,11 +36,15 @@ def parse_records(
     parsed fields cannot be pushed below it and parse the body a second time.
     """
     carried = keep if keep is not None else list(records.columns)
+    # from_json reads the bytes through a UTF-8 decoder that already turns bad
+    # bytes into U+FFFD, so the parse skips the copy that decode_body makes;
+    # the decoded text is built only when the body itself is wanted.
+    parse_input = text if text is not None else F.col("value").cast("string")
     body = text if text is not None else decode_body(F.col("value"))
     packed = F.struct(
         *[F.col(c) for c in carried],
         *([body.alias("body")] if keep_body else []),
-        parse_body(body).alias(PARSED),
+        parse_body(parse_input).alias(PARSED),
     )
     unpacked = records.select(F.inline(F.array(packed)))
     parsed = F.col(PARSED)

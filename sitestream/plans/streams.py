@@ -45,13 +45,12 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "quarantine_rejects")
     source = _topic_stream(spark, folder)
     landing = parquet_stream(clean_stream(source), f"{work}/landed", f"{work}/checkpoints/landed").start()
-    raw = source.select(*RECORD_KEY, F.col("timestamp").alias("broker_time"), "value")
+    raw = source.dropDuplicates(RECORD_KEY).select(*RECORD_KEY, F.col("timestamp").alias("broker_time"), "value")
     timed = with_event_time(parse_records(raw, keep=RECORD_KEY + ["broker_time"], keep_body=True))
     rejects = (
         timed.withColumn("reason", reject_reason())
         .where(F.col("reason").isNotNull())
         .select(*RECORD_KEY, "broker_time", "body", "reason")
-        .dropDuplicates(RECORD_KEY)
     )
     quarantine = parquet_stream(rejects, f"{work}/quarantine", f"{work}/checkpoints/quarantine", partition_by=None)
     await_queries([landing, quarantine.start()])
@@ -99,9 +98,10 @@ def console_preview(spark: SparkSession, folder: str) -> DataFrame:
 def file_drop_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream collector JSON-lines drops into a landed table; a (path, line) lands once."""
     work = fresh_folder(spark, "file_drop_ingest")
-    drops = stream_drops(spark, table_path(folder, "json_drops"))
+    # A re-shipped file repeats (path, line); each lands once.
+    drops = stream_drops(spark, table_path(folder, "json_drops")).dropDuplicates(["path", "line"])
     timed = with_event_time(parse_records(drops, text=F.col("value"), keep=["path", "line"]))
-    landed = landed_rows(timed, extra=["path", "line"]).dropDuplicates(["path", "line"]).select(*LANDED_COLUMNS)
+    landed = landed_rows(timed).select(*LANDED_COLUMNS)
     q = parquet_stream(landed, f"{work}/landed", f"{work}/checkpoints/landed").start()
     await_queries([q])
     return read_landed(spark, f"{work}/landed")
@@ -203,10 +203,12 @@ def stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records with producer retries removed: per body, the earliest-arriving record."""
     work = fresh_folder(spark, "stream_dedup_bodies")
-    source = _topic_stream(spark, folder).withColumnRenamed("timestamp", "broker_time")
-    timed = clean_topic(source.select(*RECORD_KEY, "broker_time", "value", F.sha2("value", 256).alias("digest")),
-                        keep=RECORD_KEY + ["broker_time", "digest"])
-    keyed = landed_rows(timed, extra=RECORD_KEY + ["broker_time", "digest"]).dropDuplicates(RECORD_KEY)
+    source = _topic_stream(spark, folder).dropDuplicates(RECORD_KEY).withColumnRenamed("timestamp", "broker_time")
+    timed = clean_topic(
+        source.select(*RECORD_KEY, "broker_time", "value", F.sha2("value", 256).alias("digest")),
+        keep=RECORD_KEY + ["broker_time", "digest"],
+    )
+    keyed = landed_rows(timed, extra=RECORD_KEY + ["broker_time", "digest"])
     sink = stateful.VersionedUpsert(f"{work}/result", ["digest"])
     q = stateful._update(stateful.first_body_records(keyed), sink, f"{work}/checkpoints/state", None).start()
     await_queries([q])

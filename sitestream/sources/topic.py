@@ -75,8 +75,17 @@ def read_kafka(
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a file-backed topic (a Parquet file or folder)."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    """Batch read of a file-backed topic (a Parquet file or folder).
+
+    A topic held in a few large row groups scans as fewer tasks than the
+    session has cores; such a scan is spread round-robin first so parsing
+    uses every core. Large topics scan as many splits and are left alone.
+    """
+    df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -32,11 +32,12 @@ def clean_stream(source: DataFrame, fallback: bool = False, dedupe: bool = True)
     with streaming state keyed by the record key alone. Kafka never repeats an
     offset, so a Kafka source can turn it off and keep no state at all.
     """
-    timed = clean_topic(source, fallback=fallback, keep=RECORD_KEY)
-    landed = landed_rows(timed, extra=RECORD_KEY)
     if dedupe:
-        landed = landed.dropDuplicates(RECORD_KEY)
-    return landed.select(*LANDED_COLUMNS)
+        # Copies are dropped before parsing, so the parse runs after the
+        # state store's shuffle, spread over all its partitions.
+        source = source.dropDuplicates(RECORD_KEY)
+    timed = clean_topic(source, fallback=fallback, keep=RECORD_KEY)
+    return landed_rows(timed).select(*LANDED_COLUMNS)
 
 
 def start_ingest(
