@@ -284,3 +284,14 @@ def approx_conversion_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def sample_events_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent Bernoulli sample of landed rows."""
     return sampling.sample_rows(_landed(spark, folder))
+
+
+def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user conversion score from activity and sessions (logistic regression)."""
+    from sitestream.operators.propensity import conversion_propensity as score
+    from sitestream.operators.typed import classified_records, sessions_typed
+    from sitestream.sources.topic import read_topic
+
+    sessions_df = sessions_typed(classified_records(read_topic(spark, table_path(folder, "site_topic"))))
+    scored, _ = score(_landed(spark, folder), sessions_df)
+    return scored
