@@ -18,7 +18,7 @@ from sitestream.plans.workspace import fresh_folder, table_path
 from sitestream.schema import LANDED_COLUMNS, LANDED_SCHEMA, RECORD_KEY
 from sitestream.sinks.console import console_stream
 from sitestream.sinks.parquet import parquet_stream
-from sitestream.sinks.rows import JsonLinesRowWriter, LogRowWriter, row_stream
+from sitestream.sinks.rows import JsonLinesRowWriter, LogRowWriter, read_row_files, row_stream
 from sitestream.sinks.topic import publish_frame, publish_stream, topic_frame
 from sitestream.sources.tables import read_commits, read_landed, stream_drops
 from sitestream.sources.topic import read_topic, stream_topic
@@ -66,7 +66,7 @@ def fan_out_sinks(spark: SparkSession, folder: str) -> DataFrame:
         return row_stream(cleaned, JsonLinesRowWriter(rows_dir), checkpoint).start()
 
     ingest_topic_folder(spark, table_path(folder, "site_topic"), "fan_out_sinks", extra_sinks=[row_files])
-    return spark.read.schema(LANDED_SCHEMA).json(rows_dir)
+    return read_row_files(spark, rows_dir, LANDED_SCHEMA)
 
 
 def row_log_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,3 +82,8 @@ def row_stream(
     if query_name:
         w = w.queryName(query_name)
     return w.trigger(**(trigger or {"availableNow": True}))
+
+
+def read_row_files(spark, folder: str, schema):
+    """Read back what ``JsonLinesRowWriter`` wrote: one row per line, every batch."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").json(folder)
