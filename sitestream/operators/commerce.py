@@ -38,10 +38,28 @@ def product_revenue_rank(landed: DataFrame) -> DataFrame:
     """Products by conversion revenue, dense-ranked highest first."""
     c = conversions(landed).where(F.col("product_id").isNotNull() & F.col("value").isNotNull())
     rev = c.groupBy("product_id").agg(F.sum("value").cast("decimal(18,2)").alias("revenue"))
-    # Rank distinct revenue amounts, not products: far fewer rows reach the
-    # single ordered window, and equal revenue shares a rank by construction.
-    levels = rev.select("revenue").distinct()
-    ranked = levels.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("revenue"))).cast("int"))
+    # Dense rank = position among the distinct revenue amounts, highest first.
+    # The amounts are range-partitioned in that order; each partition numbers
+    # its own amounts, and adds the count of all earlier partitions, taken
+    # from a table with one row per partition. No task holds every amount.
+    spark = landed.sparkSession
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    levels = (
+        rev.select("revenue")
+        .distinct()
+        .repartitionByRange(parts, F.desc("revenue"))
+        .withColumn("pid", F.spark_partition_id())
+    )
+    local = levels.withColumn("local", F.row_number().over(Window.partitionBy("pid").orderBy(F.desc("revenue"))))
+    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        levels.groupBy("pid")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    )
+    ranked = local.join(F.broadcast(offsets), "pid").select(
+        "revenue", (F.col("offset") + F.col("local")).cast("int").alias("rank")
+    )
     return rev.join(ranked, "revenue").select("product_id", "revenue", "rank")
 
 

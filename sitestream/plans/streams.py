@@ -171,7 +171,7 @@ def typed_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stateful_run(spark: SparkSession, folder: str, job: str, build, mode: str, keys=None):
     work = fresh_folder(spark, job)
-    sink = stateful.OverwriteResult(f"{work}/result") if mode == "complete" else stateful.VersionedUpsert(f"{work}/result", keys)
+    sink = stateful.OverwriteResult(f"{work}/result") if mode == "complete" else stateful.BucketedUpsert(f"{work}/result", keys)
     writer = stateful._complete if mode == "complete" else stateful._update
     q = writer(build(clean_stream(_topic_stream(spark, folder))), sink, f"{work}/checkpoints/state", None).start()
     await_queries([q])
@@ -209,7 +209,7 @@ def stream_dedup_bodies(spark: SparkSession, folder: str) -> DataFrame:
         keep=RECORD_KEY + ["broker_time", "digest"],
     )
     keyed = landed_rows(timed, extra=RECORD_KEY + ["broker_time", "digest"])
-    sink = stateful.VersionedUpsert(f"{work}/result", ["digest"])
+    sink = stateful.BucketedUpsert(f"{work}/result", ["digest"])
     q = stateful._update(stateful.first_body_records(keyed), sink, f"{work}/checkpoints/state", None).start()
     await_queries([q])
     return sink.read(spark).select(*RECORD_KEY, *LANDED_COLUMNS)

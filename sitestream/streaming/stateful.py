@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sitestream.functions.kinds import event_kind
 from sitestream.functions.money import cents
 from sitestream.schema import LANDED_COLUMNS, RECORD_KEY
-from sitestream.streaming.upsert import OverwriteResult, VersionedUpsert
+from sitestream.streaming.upsert import BucketedUpsert, OverwriteResult
 
 
 def _complete(df: DataFrame, sink: OverwriteResult, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
@@ -27,7 +27,7 @@ def _complete(df: DataFrame, sink: OverwriteResult, checkpoint: str, trigger: di
     )
 
 
-def _update(df: DataFrame, sink: VersionedUpsert, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
+def _update(df: DataFrame, sink: BucketedUpsert, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
     return (
         df.writeStream.outputMode("update")
         .foreachBatch(sink)
@@ -100,7 +100,7 @@ def first_body_records(keyed: DataFrame) -> DataFrame:
 
 __all__ = [
     "OverwriteResult",
-    "VersionedUpsert",
+    "BucketedUpsert",
     "first_body_records",
     "hourly_rows",
     "hourly_users",

@@ -1,12 +1,16 @@
 """Keyed results kept up to date from a stream's update-mode output.
 
-``VersionedUpsert`` is a ``foreachBatch`` function. Each micro-batch's changed
-rows replace the rows with the same key in the latest version of the result,
-and the merged result is written as a new version folder named by batch id.
-A retried batch rewrites its own version with the same content, so the
-output is exactly once even though ``foreachBatch`` may run a batch twice.
-Readers take the newest committed version, so they never see a half-merged
-result.
+``BucketedUpsert`` is a ``foreachBatch`` function. Keys hash into a fixed
+number of buckets, stored as partitions of one Parquet table. A micro-batch's
+changed rows are merged only into the buckets they touch: those buckets are
+read (partition pruning), the changed keys replaced, and the buckets written
+back with dynamic partition overwrite, which swaps each bucket's folder in
+when the job commits. A retried batch writes the same content again, so the
+result is exactly once even though ``foreachBatch`` may run a batch twice.
+
+``OverwriteResult`` serves complete-mode output, where every batch is the
+whole (small, time-bounded) result: it writes a new version folder per batch
+and readers take the newest committed one.
 """
 
 from __future__ import annotations
@@ -14,54 +18,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BUCKETS = 64
+
 
-class VersionedUpsert:
-    def __init__(self, root: str, keys: list[str]):
+class BucketedUpsert:
+    def __init__(self, root: str, keys: list[str], buckets: int = BUCKETS):
         self.root = root.rstrip("/")
         self.keys = keys
+        self.buckets = buckets
 
     @property
-    def versions_path(self) -> str:
-        return f"{self.root}/_versions"
+    def table(self) -> str:
+        return f"{self.root}/table"
+
+    @property
+    def batches(self) -> str:
+        return f"{self.root}/_batches"
 
-    def latest(self, spark: SparkSession, before: int | None = None) -> int | None:
+    def _committed(self, spark: SparkSession) -> bool:
         try:
-            log = spark.read.parquet(self.versions_path)
+            return spark.read.parquet(self.batches).limit(1).count() > 0
         except Exception:
-            return None
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        return log.agg(F.max("batch_id")).first()[0]
-
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id:012d}"
+            return False
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        prev = self.latest(spark, before=batch_id)
-        merged = updates
-        if prev is not None:
-            old = spark.read.parquet(self.version_path(prev))
-            merged = old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(self.version_path(batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.versions_path)
+        bucketed = updates.withColumn("_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+        merged = bucketed
+        if self._committed(spark):
+            touched = [r[0] for r in bucketed.select("_bucket").distinct().collect()]
+            old = spark.read.parquet(self.table).where(F.col("_bucket").isin(touched))
+            kept = old.join(bucketed.select(*self.keys), self.keys, "left_anti")
+            # Cut the plan from the files it reads before those buckets are rewritten.
+            merged = kept.unionByName(bucketed).checkpoint()
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            merged.write.mode("overwrite").partitionBy("_bucket").parquet(self.table)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.batches)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        v = self.latest(spark)
-        return None if v is None else spark.read.parquet(self.version_path(v))
+        if not self._committed(spark):
+            return None
+        return spark.read.parquet(self.table).drop("_bucket")
 
 
 class OverwriteResult:
-    """``foreachBatch`` function for complete-mode output: each batch is the whole result."""
-
     def __init__(self, root: str):
-        self.upsert = VersionedUpsert(root, [])
+        self.root = root.rstrip("/")
+
+    @property
+    def versions(self) -> str:
+        return f"{self.root}/_versions"
+
+    def path(self, batch_id: int) -> str:
+        return f"{self.root}/v={batch_id:012d}"
 
     def __call__(self, result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(self.upsert.version_path(batch_id))
-        result.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            self.upsert.versions_path
-        )
+        result.write.mode("overwrite").parquet(self.path(batch_id))
+        result.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.versions)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        return self.upsert.read(spark)
+        try:
+            latest = spark.read.parquet(self.versions).agg(F.max("batch_id")).first()[0]
+        except Exception:
+            return None
+        return None if latest is None else spark.read.parquet(self.path(latest))
