@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-import reference_parse as R
+import parse_rules as R
 from helpers import norm, rows_of
 from sitestream.operators.ingest import land_topic, rejected_records
 from sitestream.plans import topic
