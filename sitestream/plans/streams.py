@@ -213,3 +213,11 @@ def stream_dedup_bodies(spark: SparkSession, folder: str) -> DataFrame:
     q = stateful._update(stateful.first_body_records(keyed), sink, f"{work}/checkpoints/state", None).start()
     await_queries([q])
     return sink.read(spark).select(*RECORD_KEY, *LANDED_COLUMNS)
+
+
+def stream_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic as an unbounded table: raw source rows streamed untouched into Parquet."""
+    work = fresh_folder(spark, "stream_source")
+    q = parquet_stream(_topic_stream(spark, folder), f"{work}/raw", f"{work}/checkpoints/raw", partition_by=None).start()
+    await_queries([q])
+    return spark.read.parquet(f"{work}/raw")

@@ -172,3 +172,26 @@ def session_interaction_rollup(spark: SparkSession, folder: str) -> DataFrame:
         "last_time",
         F.coalesce("has_session_record", F.lit(False)).alias("has_session_record"),
     )
+
+
+def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct record's body as text; key, broker time and offset metadata aside."""
+    from sitestream.functions.parsing import decode_body
+
+    t = _topic(spark, folder)
+    return t.select(*RECORD_KEY, decode_body("value").alias("value")).distinct()
+
+
+def parse_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct record's parsed struct of the 21 fields, with empty and malformed flags."""
+    parsed = parse_records(_topic(spark, folder), keep=RECORD_KEY)
+    return parsed.select(
+        *RECORD_KEY, "empty_body", "malformed", F.struct(*FIELD_NAMES).alias("parsed")
+    ).distinct()
+
+
+def land_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of the ingest: the landed rows of every distinct dated record."""
+    from sitestream.operators.ingest import land_topic
+
+    return land_topic(_topic(spark, folder))
