@@ -101,16 +101,18 @@ def clean_topic(topic: DataFrame, fallback: bool = False, keep: list[str] | None
     return with_event_time(parse_records(topic, keep=keep), fallback=fallback)
 
 
-def land_topic(topic: DataFrame, fallback: bool = False) -> DataFrame:
+def land_topic(topic: DataFrame, fallback: bool = False, dedupe: bool = True) -> DataFrame:
     """Batch ingest of a topic table: one landed row per distinct record.
 
     Exact copies of a record (same topic, partition and offset) count once; a
     body sent at two offsets lands twice. Copies are identical in every column,
     so they are removed with a hash ``distinct`` over the record key and the
-    narrow landed row, after parsing and filtering.
+    narrow landed row, after parsing and filtering. A topic read from Kafka
+    never repeats an offset; ``dedupe=False`` then skips that shuffle.
     """
     timed = clean_topic(topic, fallback=fallback, keep=RECORD_KEY)
-    return landed_rows(timed, extra=RECORD_KEY).distinct().select(*LANDED_COLUMNS)
+    rows = landed_rows(timed, extra=RECORD_KEY)
+    return (rows.distinct() if dedupe else rows).select(*LANDED_COLUMNS)
 
 
 def rejected_records(topic: DataFrame) -> DataFrame:

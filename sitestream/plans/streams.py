@@ -169,11 +169,18 @@ def typed_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
-def _stateful_run(spark: SparkSession, folder: str, job: str, build, mode: str, keys=None):
+def _stateful_start(spark: SparkSession, folder: str, job: str, build, mode: str, keys=None):
     work = fresh_folder(spark, job)
-    sink = stateful.OverwriteResult(f"{work}/result") if mode == "complete" else stateful.BucketedUpsert(f"{work}/result", keys)
-    writer = stateful._complete if mode == "complete" else stateful._update
+    if mode == "complete":
+        sink, writer = stateful.OverwriteResult(f"{work}/result"), stateful._complete
+    else:
+        sink, writer = stateful.BucketedUpsert(f"{work}/result", keys), stateful._update
     q = writer(build(clean_stream(_topic_stream(spark, folder))), sink, f"{work}/checkpoints/state", None).start()
+    return q, sink
+
+
+def _stateful_run(spark: SparkSession, folder: str, job: str, build, mode: str, keys=None):
+    q, sink = _stateful_start(spark, folder, job, build, mode, keys)
     await_queries([q])
     return sink.read(spark)
 
@@ -185,8 +192,10 @@ def stream_windowed_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct users per event-time hour, from two stateful queries on the stream."""
-    rows = _stateful_run(spark, folder, "stream_hourly_rows", stateful.hourly_rows, "complete")
-    users = _stateful_run(spark, folder, "stream_hourly_users", stateful.hourly_users, "complete")
+    q1, rows_sink = _stateful_start(spark, folder, "stream_hourly_rows", stateful.hourly_rows, "complete")
+    q2, users_sink = _stateful_start(spark, folder, "stream_hourly_users", stateful.hourly_users, "complete")
+    await_queries([q1, q2])
+    rows, users = rows_sink.read(spark), users_sink.read(spark)
     return rows.join(users, "hour", "left").select("hour", "rows", F.coalesce("users", F.lit(0)).cast("long").alias("users"))
 
 
