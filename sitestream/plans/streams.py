@@ -218,15 +218,14 @@ def stream_dedup_bodies(spark: SparkSession, folder: str) -> DataFrame:
         keep=RECORD_KEY + ["broker_time", "digest"],
     )
     keyed = landed_rows(timed, extra=RECORD_KEY + ["broker_time", "digest"])
-    sink = stateful.BucketedUpsert(f"{work}/result", ["digest"])
-    q = stateful._update(stateful.first_body_records(keyed), sink, f"{work}/checkpoints/state", None).start()
+    # The result table, keyed by body digest, is the only state: each batch's
+    # rows merge into the buckets they touch, keeping the earliest record.
+    sink = stateful.BucketedUpsert(f"{work}/result", ["digest"], prefer=["broker_time", "partition", "offset"])
+    q = (
+        keyed.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{work}/checkpoints/state")
+        .trigger(availableNow=True)
+        .start()
+    )
     await_queries([q])
     return sink.read(spark).select(*RECORD_KEY, *LANDED_COLUMNS)
-
-
-def stream_source(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic as an unbounded table: raw source rows streamed untouched into Parquet."""
-    work = fresh_folder(spark, "stream_source")
-    q = parquet_stream(_topic_stream(spark, folder), f"{work}/raw", f"{work}/checkpoints/raw", partition_by=None).start()
-    await_queries([q])
-    return spark.read.parquet(f"{work}/raw")

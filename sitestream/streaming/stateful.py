@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sitestream.functions.kinds import event_kind
 from sitestream.functions.money import cents
-from sitestream.schema import LANDED_COLUMNS, RECORD_KEY
 from sitestream.streaming.upsert import BucketedUpsert, OverwriteResult
 
 
@@ -87,21 +86,9 @@ def user_sessions(landed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def first_body_records(keyed: DataFrame) -> DataFrame:
-    """Per distinct body, the landed record with the least broker time, partition, offset.
-
-    ``keyed`` holds landed rows with the record key, ``broker_time`` and the
-    body ``digest`` (SHA-256 of the value bytes).
-    """
-    record = F.struct(*[F.col(c) for c in RECORD_KEY + LANDED_COLUMNS])
-    order = F.struct("broker_time", "partition", "offset")
-    return keyed.groupBy("digest").agg(F.min_by(record, order).alias("r")).select("digest", "r.*")
-
-
 __all__ = [
     "OverwriteResult",
     "BucketedUpsert",
-    "first_body_records",
     "hourly_rows",
     "hourly_users",
     "user_conversion_totals",

@@ -22,10 +22,19 @@ BUCKETS = 64
 
 
 class BucketedUpsert:
-    def __init__(self, root: str, keys: list[str], buckets: int = BUCKETS):
+    """Merge changed rows into a bucketed keyed table.
+
+    By default a changed row replaces the stored row of its key. With
+    ``prefer``, the table keeps, per key, the row that sorts first by those
+    columns, stored or new; a stream's raw rows can then be merged directly
+    and the table itself is the state.
+    """
+
+    def __init__(self, root: str, keys: list[str], buckets: int = BUCKETS, prefer: list[str] | None = None):
         self.root = root.rstrip("/")
         self.keys = keys
         self.buckets = buckets
+        self.prefer = prefer
 
     @property
     def table(self) -> str:
@@ -44,13 +53,18 @@ class BucketedUpsert:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         bucketed = updates.withColumn("_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
+        if self.prefer:
+            bucketed = self._first(bucketed)
         merged = bucketed
         if self._committed(spark):
             touched = [r[0] for r in bucketed.select("_bucket").distinct().collect()]
             old = spark.read.parquet(self.table).where(F.col("_bucket").isin(touched))
-            kept = old.join(bucketed.select(*self.keys), self.keys, "left_anti")
+            if self.prefer:
+                merged = self._first(old.unionByName(bucketed))
+            else:
+                merged = old.join(bucketed.select(*self.keys), self.keys, "left_anti").unionByName(bucketed)
             # Cut the plan from the files it reads before those buckets are rewritten.
-            merged = kept.unionByName(bucketed).checkpoint()
+            merged = merged.checkpoint()
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
@@ -59,6 +73,12 @@ class BucketedUpsert:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.batches)
 
+    def _first(self, rows: DataFrame) -> DataFrame:
+        """Per key, the row that sorts first by the preferred columns."""
+        order = F.struct(*[F.col(c) for c in self.prefer])
+        record = F.struct(*[F.col(c) for c in rows.columns])
+        return rows.groupBy(*self.keys).agg(F.min_by(record, order).alias("_r")).select("_r.*")
+
     def read(self, spark: SparkSession) -> DataFrame | None:
         if not self._committed(spark):
             return None
