@@ -127,3 +127,7 @@ def test_republish_and_typed_landing(spark, sf001, landed):
     k = landed.withColumn("k", event_kind()).groupBy("k", "date").count().collect()
     for r in k:
         assert summary[(r.k, r.date)] >= r["count"]
+
+
+def test_stream_source_keeps_every_row(spark, sf001, topic):
+    assert rows_of(streams.stream_source(spark, sf001)) == rows_of(topic)
