@@ -38,18 +38,21 @@ def connected_users(edges: DataFrame) -> DataFrame:
     """Connected components of a user-to-key bipartite graph by min-label propagation.
 
     ``edges`` has distinct (user_id, key) pairs. Every round each key takes the
-    least label of its users and each user the least label of its keys; rounds
-    continue until no label changes. Each round's labels are checkpointed to
-    the session's checkpoint folder, so lineage stays short and a lost
-    executor only repeats one round.
+    least label of its users and each user the least label of its keys; then
+    each user also takes its label's own label. A label is always a user of
+    the same component, so that jump is safe, and it halves long chains each
+    round instead of shortening them by one. Rounds continue until no label
+    changes. Each round's labels are checkpointed to the session's checkpoint
+    folder, so lineage stays short and a lost executor repeats one round.
     """
     labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
     while True:
         key_label = edges.join(labels, "user_id").groupBy("key").agg(F.min("label").alias("label"))
+        spread = edges.join(key_label, "key").groupBy("user_id").agg(F.min("label").alias("label"))
+        via = labels.select(F.col("user_id").alias("label"), F.col("label").alias("jump"))
         new = (
-            edges.join(key_label, "key")
-            .groupBy("user_id")
-            .agg(F.min("label").alias("label"))
+            spread.join(via, "label", "left")
+            .select("user_id", F.least("label", F.coalesce("jump", "label")).alias("label"))
             .checkpoint()
         )
         changed = new.alias("n").join(labels.alias("o"), "user_id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
