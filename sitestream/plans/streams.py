@@ -172,9 +172,9 @@ def typed_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
 def _stateful_start(spark: SparkSession, folder: str, job: str, build, mode: str, keys=None):
     work = fresh_folder(spark, job)
     if mode == "complete":
-        sink, writer = stateful.OverwriteResult(f"{work}/result"), stateful._complete
+        sink, writer = stateful.OverwriteResult(f"{work}/result"), stateful.complete_writer
     else:
-        sink, writer = stateful.BucketedUpsert(f"{work}/result", keys), stateful._update
+        sink, writer = stateful.BucketedUpsert(f"{work}/result", keys), stateful.update_writer
     q = writer(build(clean_stream(_topic_stream(spark, folder))), sink, f"{work}/checkpoints/state", None).start()
     return q, sink
 

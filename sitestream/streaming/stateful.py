@@ -17,7 +17,7 @@ from sitestream.functions.money import cents
 from sitestream.streaming.upsert import BucketedUpsert, OverwriteResult
 
 
-def _complete(df: DataFrame, sink: OverwriteResult, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
+def complete_writer(df: DataFrame, sink: OverwriteResult, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
     return (
         df.writeStream.outputMode("complete")
         .foreachBatch(sink)
@@ -26,7 +26,7 @@ def _complete(df: DataFrame, sink: OverwriteResult, checkpoint: str, trigger: di
     )
 
 
-def _update(df: DataFrame, sink: BucketedUpsert, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
+def update_writer(df: DataFrame, sink: BucketedUpsert, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
     return (
         df.writeStream.outputMode("update")
         .foreachBatch(sink)
@@ -94,6 +94,6 @@ __all__ = [
     "user_conversion_totals",
     "user_sessions",
     "windowed_kind_counts",
-    "_complete",
-    "_update",
+    "complete_writer",
+    "update_writer",
 ]
