@@ -91,3 +91,21 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """File-backed topic as a stream: each new Parquet file is read once."""
     return stream_table(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
+
+
+def starting_offsets_json(resume: DataFrame, default: int = -2) -> str:
+    """Kafka ``startingOffsets`` JSON from per-partition resume offsets.
+
+    ``resume`` has one row per (topic, partition) with ``committed_end``; it
+    is bounded by the number of topic partitions, so it is collected. ``-2``
+    means earliest for a partition without a committed offset; with
+    ``failOnDataLoss`` off, offsets the broker already dropped start at the
+    earliest one still held.
+    """
+    import json
+
+    offsets: dict[str, dict[str, int]] = {}
+    for r in resume.select("topic", "partition", "committed_end").collect():
+        end = default if r["committed_end"] is None else int(r["committed_end"])
+        offsets.setdefault(r["topic"], {})[str(r["partition"])] = end
+    return json.dumps(offsets, sort_keys=True)

@@ -33,3 +33,17 @@ def test_stream_needs_the_connector(spark):
         raise
     assert df.isStreaming
     assert [f.name for f in df.schema.fields][:2] == ["key", "value"]
+
+
+def test_starting_offsets_from_commits(spark, sf001):
+    import json
+    import os
+
+    from sitestream.operators.audit import resume_offsets
+    from sitestream.sources.tables import read_commits
+    from sitestream.sources.topic import starting_offsets_json
+
+    commits = read_commits(spark, os.path.join(sf001, "ingest_commits.parquet"))
+    got = json.loads(starting_offsets_json(resume_offsets(commits)))
+    rows = commits.where("committed_at IS NOT NULL").groupBy("topic", "partition").max("end_offset").collect()
+    assert got == {t: {str(r["partition"]): r["max(end_offset)"] for r in rows if r.topic == t} for t in {r.topic for r in rows}}
