@@ -103,16 +103,29 @@ def signup_to_first_conversion(landed: DataFrame) -> DataFrame:
     signed = (
         k.where(F.col("event_kind") == "user_signup").groupBy("user_id").agg(F.min("timestamp").alias("signup_time"))
     )
-    conv = k.where(F.col("event_kind") == "conversion_event").select("user_id", F.col("timestamp").alias("conv_ts"))
-    # Per-user minima first on both sides; the join then carries one signup
-    # row per user, and a hot user's conversion rows are split by AQE's skew
-    # handling rather than landing in one task.
-    firsts = (
-        conv.join(signed, "user_id")
+    day = F.floor(F.unix_micros("timestamp") / F.lit(MICROS_PER_DAY))
+    conv = k.where(F.col("event_kind") == "conversion_event").select(
+        "user_id", F.col("timestamp").alias("conv_ts"), day.alias("day")
+    )
+    signed_day = signed.withColumn("day", F.floor(F.unix_micros("signup_time") / F.lit(MICROS_PER_DAY)))
+    # The first conversion at or after the sign-up is either on the sign-up's
+    # own UTC day (raw rows of that one user-day are compared) or on a later
+    # day (the earliest conversion of each later user-day suffices). Neither
+    # join brings a user's whole history into one task.
+    same_day = (
+        conv.join(signed_day, ["user_id", "day"])
         .where(F.col("conv_ts") >= F.col("signup_time"))
         .groupBy("user_id")
-        .agg(F.min("conv_ts").alias("first_conversion"))
+        .agg(F.min("conv_ts").alias("t"))
+    )
+    daily_first = conv.groupBy("user_id", "day").agg(F.min("conv_ts").alias("t"))
+    later = (
+        daily_first.join(signed_day.select("user_id", F.col("day").alias("signup_day")), "user_id")
+        .where(F.col("day") > F.col("signup_day"))
+        .groupBy("user_id")
+        .agg(F.min("t").alias("t"))
     )
+    firsts = same_day.unionByName(later).groupBy("user_id").agg(F.min("t").alias("first_conversion"))
     out = signed.join(firsts, "user_id", "left")
     seconds = (F.unix_micros("first_conversion") - F.unix_micros("signup_time")) / F.lit(1_000_000.0)
     return out.select("user_id", "signup_time", "first_conversion", seconds.alias("seconds"))
