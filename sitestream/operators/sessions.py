@@ -16,27 +16,48 @@ from pyspark.sql import functions as F
 GAP_MINUTES = 30
 
 
-def sessionize(landed: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def slot_summaries(rows: DataFrame, gap_minutes: int = GAP_MINUTES, extra: list | None = None) -> DataFrame:
+    """Per (user, gap-wide time slot): first and last time, rows, and any ``extra`` aggregates."""
     gap_us = gap_minutes * 60 * 1_000_000
-    rows = landed.where(F.col("user_id").isNotNull())
     slot = F.floor(F.unix_micros("timestamp") / F.lit(gap_us))
-    per_slot = rows.groupBy("user_id", slot.alias("slot")).agg(
+    return rows.where(F.col("user_id").isNotNull()).groupBy("user_id", slot.alias("slot")).agg(
         F.min("timestamp").alias("lo"),
         F.max("timestamp").alias("hi"),
         F.count(F.lit(1)).alias("events"),
-        F.count("event_id").alias("clicks"),
-        F.max(F.col("conversion_id").isNotNull()).alias("converted"),
+        *(extra or []),
     )
+
+
+def number_sessions(slots: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Add a per-user session number to slot summaries: a new one where the gap exceeds the limit."""
+    gap_us = gap_minutes * 60 * 1_000_000
     w = Window.partitionBy("user_id").orderBy("slot")
     prev_hi = F.lag("hi").over(w)
     starts = prev_hi.isNull() | (F.unix_micros("lo") - F.unix_micros(prev_hi) > F.lit(gap_us))
-    numbered = per_slot.withColumn("new", starts.cast("int")).withColumn(
+    return slots.withColumn("new", starts.cast("int")).withColumn(
         "session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return numbered.groupBy("user_id", "session").agg(
+
+
+def sessionize(landed: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    slots = slot_summaries(
+        landed,
+        gap_minutes,
+        [F.count("event_id").alias("clicks"), F.max(F.col("conversion_id").isNotNull()).alias("converted")],
+    )
+    return number_sessions(slots, gap_minutes).groupBy("user_id", "session").agg(
         F.min("lo").alias("session_start"),
         F.max("hi").alias("session_end"),
         F.sum("events").cast("long").alias("events"),
         F.sum("clicks").cast("long").alias("clicks"),
         F.max("converted").alias("converted"),
     ).drop("session")
+
+
+def activity_windows(slots: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Sessions as windows: first event, last event plus the gap, and the rows in between."""
+    return number_sessions(slots, gap_minutes).groupBy("user_id", "session").agg(
+        F.min("lo").alias("window_start"),
+        (F.max("hi") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("window_end"),
+        F.sum("events").cast("long").alias("events"),
+    ).drop("session")

@@ -206,7 +206,10 @@ def stream_running_user_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user sessions from the stream, closed after 30 minutes without events."""
-    return _stateful_run(spark, folder, "stream_session_windows", stateful.user_sessions, "complete")
+    from sitestream.operators.sessions import activity_windows
+
+    slots = _stateful_run(spark, folder, "stream_session_windows", stateful.user_slots, "update", ["user_id", "slot"])
+    return activity_windows(slots)
 
 
 def stream_dedup_bodies(spark: SparkSession, folder: str) -> DataFrame:

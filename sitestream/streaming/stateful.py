@@ -75,15 +75,16 @@ def user_conversion_totals(landed: DataFrame) -> DataFrame:
     )
 
 
-def user_sessions(landed: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per-user activity sessions closed after ``gap_minutes`` without events."""
-    sw = F.session_window("timestamp", f"{gap_minutes} minutes")
-    return (
-        landed.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", sw.alias("s"))
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select("user_id", F.col("s.start").alias("window_start"), F.col("s.end").alias("window_end"), "events")
-    )
+def user_slots(landed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per (user, 30-minute slot) first and last event time and row count, kept by the stream.
+
+    Sessions are derived from these summaries when read (``activity_windows``);
+    a late row only updates its own slot, and the sessions on either side
+    merge when it bridges them.
+    """
+    from sitestream.operators.sessions import slot_summaries
+
+    return slot_summaries(landed, gap_minutes)
 
 
 __all__ = [
@@ -92,7 +93,7 @@ __all__ = [
     "hourly_rows",
     "hourly_users",
     "user_conversion_totals",
-    "user_sessions",
+    "user_slots",
     "windowed_kind_counts",
     "complete_writer",
     "update_writer",
