@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sitestream.functions.kinds import event_kind, own_id
 from sitestream.functions.parsing import decode_body, parse_body
-from sitestream.operators.ingest import clean_topic, landed_rows, reject_reason, parse_records, with_event_time
+from sitestream.operators.ingest import clean_topic, parse_records, reject_reason, with_event_time
 from sitestream.schema import FIELD_NAMES, RECORD_KEY, TYPED_FIELDS
 from sitestream.functions.times import utc_date
 

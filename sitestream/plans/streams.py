@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitestream.functions.kinds import event_kind
 from sitestream.operators import audit, typed
 from sitestream.operators.ingest import clean_topic, landed_rows, parse_records, reject_reason, with_event_time
 from sitestream.plans.ingest import ingest_topic_folder

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from sitestream.operators.ingest import land_topic, parse_records, with_event_time, landed_rows
 from sitestream.plans.catalog import declare_events_table, refresh_events_table
-from sitestream.schema import LANDED_COLUMNS, LANDED_SCHEMA, RECORD_KEY, TOPIC_SCHEMA
+from sitestream.schema import LANDED_SCHEMA, RECORD_KEY, TOPIC_SCHEMA
 from sitestream.sinks.rows import JsonLinesRowWriter, read_row_files, row_stream
 from sitestream.sinks.topic import topic_frame
 from sitestream.sources.tables import read_landed
 from sitestream.sources.topic import read_topic, stream_topic
-from sitestream.streaming.pipeline import clean_stream, run_ingest
+from sitestream.streaming.pipeline import run_ingest
 
 
 @pytest.fixture()
