@@ -156,3 +156,22 @@ def test_conversions_are_cents(spark, folder, records):
         v32 = struct.unpack("f", struct.pack("f", v))[0]
         want = Decimal(repr(v32)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert got[k] == want, (v, got[k])
+
+
+def test_click_and_signup_values_as_sent(spark, folder, records):
+    clicks = {(r.topic, r.partition, r.offset): r for r in topic.click_events(spark, folder).collect()}
+    signups = {(r.topic, r.partition, r.offset): r for r in topic.signups_typed(spark, folder).collect()}
+    for k, rec in records.items():
+        f = rec["fields"]
+        kind = R.kind(f)
+        date = None if rec["time"] is None else rec["time"].date().isoformat()
+        if kind == "user_click":
+            g = clicks[k]
+            assert (g.event_id, g.user_id, g.page_url, g.event_type, g.referrer) == (
+                f["event_id"], f["user_id"], f["page_url"], f["event_type"], f["referrer"])
+            assert (norm(g.event_time), g.date) == (rec["time"], date)
+        elif kind == "user_signup":
+            g = signups[k]
+            assert (g.signup_id, g.user_id, g.email, g.signup_source) == (
+                f["signup_id"], f["user_id"], f["email"], f["signup_source"])
+            assert (norm(g.event_time), g.date) == (rec["time"], date)
