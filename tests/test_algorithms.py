@@ -148,3 +148,14 @@ def test_repeat_signup_emails(spark, folder, rows):
     want = {e: (len({r["user_id"] for r in g}), len(g)) for e, g in groups.items() if len({r["user_id"] for r in g}) >= 2}
     got = {r.email_norm: (r.users, r.signups) for r in landed.repeat_signup_emails(spark, folder).collect()}
     assert got == want
+
+
+def test_approx_page_uniques_within_bounds(spark, folder, rows):
+    exact = collections.defaultdict(set)
+    for r in rows:
+        if kind(r) == "user_click" and r["page_url"] is not None and r["user_id"] is not None:
+            exact[(r["date"], r["page_url"].split("?", 1)[0])].add(r["user_id"])
+    got = {(r.date, r.path): r.users for r in landed.approx_page_uniques(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for k, users in exact.items():
+        assert abs(got[k] - len(users)) <= max(1, 0.05 * len(users))
