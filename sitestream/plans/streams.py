@@ -168,31 +168,31 @@ def typed_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
-def _stateful_start(spark: SparkSession, folder: str, job: str, build, mode: str, keys=None):
+def _stateful_start(spark: SparkSession, folder: str, job: str, build, keys: list[str]):
+    """Start a stateful view of the cleaned stream, upserted by ``keys`` as batches arrive."""
     work = fresh_folder(spark, job)
-    if mode == "complete":
-        sink, writer = stateful.OverwriteResult(f"{work}/result"), stateful.complete_writer
-    else:
-        sink, writer = stateful.BucketedUpsert(f"{work}/result", keys), stateful.update_writer
-    q = writer(build(clean_stream(_topic_stream(spark, folder))), sink, f"{work}/checkpoints/state", None).start()
+    sink = stateful.BucketedUpsert(f"{work}/result", keys)
+    q = stateful.update_writer(build(clean_stream(_topic_stream(spark, folder))), sink, f"{work}/checkpoints/state", None).start()
     return q, sink
 
 
-def _stateful_run(spark: SparkSession, folder: str, job: str, build, mode: str, keys=None):
-    q, sink = _stateful_start(spark, folder, job, build, mode, keys)
+def _stateful_run(spark: SparkSession, folder: str, job: str, build, keys: list[str]):
+    q, sink = _stateful_start(spark, folder, job, build, keys)
     await_queries([q])
     return sink.read(spark)
 
 
 def stream_windowed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows per kind in five-minute event-time windows, kept up to date as the stream runs."""
-    return _stateful_run(spark, folder, "stream_windowed_counts", stateful.windowed_kind_counts, "complete")
+    return _stateful_run(
+        spark, folder, "stream_windowed_counts", stateful.windowed_kind_counts, ["window_start", "event_kind"]
+    )
 
 
 def stream_hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct users per event-time hour, from two stateful queries on the stream."""
-    q1, rows_sink = _stateful_start(spark, folder, "stream_hourly_rows", stateful.hourly_rows, "complete")
-    q2, users_sink = _stateful_start(spark, folder, "stream_hourly_users", stateful.hourly_users, "complete")
+    q1, rows_sink = _stateful_start(spark, folder, "stream_hourly_rows", stateful.hourly_rows, ["hour"])
+    q2, users_sink = _stateful_start(spark, folder, "stream_hourly_users", stateful.hourly_users, ["hour"])
     await_queries([q1, q2])
     rows, users = rows_sink.read(spark), users_sink.read(spark)
     return rows.join(users, "hour", "left").select("hour", "rows", F.coalesce("users", F.lit(0)).cast("long").alias("users"))
@@ -200,14 +200,14 @@ def stream_hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_running_user_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running conversion totals per user, upserted as batches arrive."""
-    return _stateful_run(spark, folder, "stream_running_user_totals", stateful.user_conversion_totals, "update", ["user_id"])
+    return _stateful_run(spark, folder, "stream_running_user_totals", stateful.user_conversion_totals, ["user_id"])
 
 
 def stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user sessions from the stream, closed after 30 minutes without events."""
     from sitestream.operators.sessions import activity_windows
 
-    slots = _stateful_run(spark, folder, "stream_session_windows", stateful.user_slots, "update", ["user_id", "slot"])
+    slots = _stateful_run(spark, folder, "stream_session_windows", stateful.user_slots, ["user_id", "slot"])
     return activity_windows(slots)
 
 

@@ -7,10 +7,6 @@ read (partition pruning), the changed keys replaced, and the buckets written
 back with dynamic partition overwrite, which swaps each bucket's folder in
 when the job commits. A retried batch writes the same content again, so the
 result is exactly once even though ``foreachBatch`` may run a batch twice.
-
-``OverwriteResult`` serves complete-mode output, where every batch is the
-whole (small, time-bounded) result: it writes a new version folder per batch
-and readers take the newest committed one.
 """
 
 from __future__ import annotations
@@ -83,26 +79,3 @@ class BucketedUpsert:
         if not self._committed(spark):
             return None
         return spark.read.parquet(self.table).drop("_bucket")
-
-
-class OverwriteResult:
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    @property
-    def versions(self) -> str:
-        return f"{self.root}/_versions"
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id:012d}"
-
-    def __call__(self, result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(self.path(batch_id))
-        result.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.versions)
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            latest = spark.read.parquet(self.versions).agg(F.max("batch_id")).first()[0]
-        except Exception:
-            return None
-        return None if latest is None else spark.read.parquet(self.path(latest))
