@@ -64,7 +64,8 @@ class BucketedUpsert:
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            merged.write.mode("overwrite").partitionBy("_bucket").parquet(self.table)
+            # One task per bucket writes one file per bucket, not one per task.
+            merged.repartition(self.buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(self.table)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.batches)
