@@ -49,7 +49,7 @@ class Vocabulary:
     def __init__(self, text: str):
         held = json.loads(text)
         letters = byte_letters()
-        to_bytes = lambda token: bytes(letters[c] for c in token)
+        to_bytes = lambda token: bytes(letters[c] for c in token)
         ids, merges = held["model"]["vocab"], [m.split(" ") if isinstance(m, str) else m for m in held["model"]["merges"]]
         tokens = [bytes([b]) for b in range(256)]
         rank = {t: i for i, t in enumerate(tokens)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -91,4 +91,13 @@ def sum_arrays(df: DataFrame, keys: list[str], partitions: int | None = None) ->
     return dealt.mapInArrow(add, df.schema)
 
 
-ArrowMap = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+def join_counted(rows: DataFrame, table: DataFrame, key: str, total: int, share: int = 2048) -> DataFrame:
+    """Inner join to a written table with one row for each key and ``n``, the key's number of ``rows``.
+
+    A key with more than one in ``share`` of the ``total`` rows would fill a
+    task. There are at most ``share`` such keys, so they are broadcast and
+    their rows stay where they are; the others are shuffled.
+    """
+    hot = F.broadcast(table.where(F.col("n") * share > total))
+    cold = rows.join(hot.select(key), key, "left_anti").join(table.where(F.col("n") * share <= total), key)
+    return rows.join(hot, key).unionByName(cold)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sitestream.llm.frames import extended, free_name, read_documents, with_columns, written
+from sitestream.llm.frames import extended, free_name, join_counted, read_documents, with_columns, written
 
 #: The filters are cut into so many slices by the top bits of a hash.
 SLICES = 64
@@ -131,8 +131,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), pa.array(found, pa.binary())], names=["id", "key"])
 
     lines = written(ids.mapInArrow(suspects, StructType([ids.schema["id"], *StructType.fromDDL("key binary")])))
-    repeated = lines.groupBy("key").agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("keeper")).where(F.col("docs") >= min_docs)
-    drops = lines.join(repeated, "key").where(~F.col("id").eqNullSafe(F.col("keeper"))).groupBy("id").agg(F.collect_list("key").alias("keys"))
+    repeated = written(lines.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs))
+    drops = join_counted(lines, repeated, "key", lines.count()).where(~F.col("id").eqNullSafe(F.col("keeper"))).groupBy("id").agg(F.collect_list("key").alias("keys"))
 
     owner, keys = free_name(docs, "line_owner"), free_name(docs, "line_keys")
     drops = drops.select(F.col("id").alias(owner), F.col("keys").alias(keys))

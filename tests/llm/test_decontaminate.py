@@ -35,7 +35,7 @@ def result(marked):
 def cases(seed=3):
     """Made-up items of few distinct words, so that windows overlap and repeat, and texts that quote them."""
     draw = random.Random(seed)
-    text = lambda n: " ".join(draw.choice("the cat Sat on a mat é 9".split()) for _ in range(n))
+    text = lambda n: " ".join(draw.choice("the cat Sat on a mat é 9".split()) for _ in range(n))
     items = [(k, text(draw.choice([1, 2, 4, 5, 12, 13, 14, 40]))) for k in range(12)] + [(7, "the the the the the the the the the the the the the the")]
     quotes = [f"{text(5)}, {draw.choice(items)[1].upper()}... {text(9)}" for _ in range(30)]
     return items, quotes
