@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitestream.plans.workspace import checkpoint_root, table_path
+from sitestream.plans.workspace import fresh_folder, table_path
 
 #: The columns of the table ``documents``.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -24,12 +24,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def written(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and keep it in the session's shared checkpoint folder.
+    """Compute a DataFrame once and keep it as a table in the session's shared checkpoint folder.
 
-    Later reads neither repeat the work nor depend on the executors that did it.
+    Later reads neither repeat the work nor depend on the executors that did
+    it, and take only the columns they need.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    path = fresh_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

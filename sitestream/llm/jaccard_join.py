@@ -71,15 +71,15 @@ def shingle_sets(docs: DataFrame, size: int, percent: int, keep: str) -> DataFra
 
 def _seekers(classes: DataFrame, percent: int) -> DataFrame:
     """Classes that may have a partner, with the shingles at which they would meet it (``places``)."""
-    sampled = classes.select("class", F.explode("shingles").alias("shingle"))
+    sampled = classes.select("id", F.explode("shingles").alias("shingle"))
     shared = written(sampled.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     total = classes.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    met = join_counted(sampled, shared, "shingle", total).groupBy("class").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("met"))
+    met = join_counted(sampled, shared, "shingle", total).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("met"))
     least = _tolerated(F.ceil(F.col("n") * percent / 100), percent) + 1  # any partner shares so many of the sampled ones
     places = F.slice(F.col("met.shingle"), 1, F.greatest(F.size("met") - F.col("least") + 1, F.lit(0)).cast("int"))
     typical = F.aggregate("met", F.lit(0.0), lambda s, x: s + F.ln(x["n"].cast("double"))) / F.size("shingles")
     return (
-        classes.withColumn("least", least).join(met, "class").where(F.size("met") >= F.col("least"))
+        classes.withColumn("least", least).join(met, "id").where(F.size("met") >= F.col("least"))
         .select("class", "id", typical.alias("typical"), places.alias("places"))
     )
 
