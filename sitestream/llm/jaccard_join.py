@@ -19,6 +19,7 @@ within a group are not all listed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
@@ -33,6 +34,8 @@ from sitestream.llm.words import WHITE_SPACE, hash_ngrams, hash_sequence, hash_w
 
 #: Classes that meet at one place are searched in blocks of about so many classes and shingles.
 BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20
+#: A family of classes of at most so many blocks is searched as a whole.
+WHOLE_BLOCKS = 8
 
 
 def _tolerated(n, percent: int):
@@ -89,11 +92,19 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return both * 100 >= percent * (F.size(a) + F.size(b) - both)
 
 
+def _meetings(members: DataFrame, percent: int) -> DataFrame:
+    """A row for each class and place, by band of size: linked sets are of like size, so their bands are equal or next to each other."""
+    size = F.size("shingles")
+    band = F.floor(F.ln(size.cast("double")) / math.log(100 / percent) + 1e-9)
+    at = members.select("id", "typical", size.alias("size"), F.explode("places").alias("place"), band.alias("band"))
+    return at.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).withColumn("place", F.xxhash64("place", "band")).drop("band")
+
+
 def _links_to_typical(members: DataFrame, percent: int) -> DataFrame:
     """Links of each class to the most typical class at each of its places."""
-    at = members.select("id", "typical", F.explode("places").alias("place"))
+    at = _meetings(members, percent)
     leaders = written(at.groupBy("place").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("typical", "id"))["id"].alias("leader")).where("n > 1"))
-    total = members.agg(F.sum(F.size("places"))).first()[0] or 0
+    total = 2 * (members.agg(F.sum(F.size("places"))).first()[0] or 0)
     pairs = written(join_counted(at.select("place", "id"), leaders, "place", total).where("id != leader").select("id", "leader").distinct())
     followed = written(pairs.groupBy(F.col("leader").alias("id")).agg(F.count(F.lit(1)).alias("n")).join(members.select("id", F.col("shingles").alias("theirs")), "id").withColumnRenamed("id", "leader"))
     own = pairs.join(members.select("id", "shingles"), "id")
@@ -135,30 +146,44 @@ def search(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent:
     return found
 
 
+def _blocks(rows: str, shingles: str) -> Column:
+    return F.ceil(F.greatest(F.col(rows) / BLOCK_ROWS, F.col(shingles) / BLOCK_SHINGLES))
+
+
 def _links_between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links that the first step left out, found where classes of different groups meet."""
-    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    at = grouped.select("id", "component", F.size("shingles").alias("size"), F.explode("places").alias("place"))
-    mixed = (
-        at.groupBy("place").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high").select("place", "n", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("size") / BLOCK_SHINGLES)).alias("blocks"))
+    """Links that the first step left out, found where classes of different groups meet.
+
+    Classes that meet, directly or through others, are a family. A family that
+    fits into a few blocks is searched as a whole, so each set moves once; in
+    a larger one each meeting place is searched by itself.
+    """
+    at = written(_meetings(members, percent).join(small_side(groups), "id", "left").withColumn("component", F.coalesce("component", "id")))
+    # Neighbouring shingles of one passage meet the same classes; one place stands for all that do.
+    mixed = written(
+        at.groupBy("place").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("id")).alias("who")
+        )
+        .where("low != high").groupBy("n", "size", "who", "low").agg(F.min("place").alias("place"))
     )
-    mixed = written(mixed)
-    total = mixed.agg(F.sum("n")).first()[0] or 0
-    meeting = join_counted(at.select("id", "component", "place"), mixed, "place", total)
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    meeting = written(join_counted(at.select("id", "component", "place"), mixed, "place", mixed.agg(F.sum("n")).first()[0] or 0))
+    families = components(meeting.where("component != low").select(F.col("component").alias("a"), F.col("low").alias("b")).distinct())
+    families = families.select(F.col("id").alias("component"), F.col("component").alias("family"))
+    own = meeting.select("id", "component").distinct().join(small_side(families), "component").join(members.select("id", F.size("shingles").alias("size")), "id")
+    own = written(own)
+    sizes = own.groupBy("family").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size")).select("family", _blocks("rows", "size").alias("blocks"))
+    own = own.join(small_side(written(sizes)), "family")
+    whole = own.where(F.col("blocks") <= WHOLE_BLOCKS).select("id", "component", F.col("family").alias("unit"), "blocks")
+    apart = meeting.join(own.where(F.col("blocks") > WHOLE_BLOCKS).select("id"), "id", "left_semi")
+    tasks = whole.unionByName(apart.select("id", "component", F.col("place").alias("unit"), _blocks("n", "size").alias("blocks")))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    tasks = meeting.withColumn("own", own).withColumn("other", other).select(
-        "id", "component", "place", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
-    tasks = tasks.join(members.select("id", "shingles"), "id")
+    tasks = tasks.withColumn("block", block).withColumn("other", other).select("id", "component", "unit", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def run(table: pa.Table) -> pa.Table:
-        sets = [np.asarray(s) for s in table.column("shingles").to_numpy()]
-        links = search(table.column("id").to_numpy(), table.column("component").to_numpy(), sets, percent)
+        links = search(table.column("id").to_numpy(), table.column("component").to_numpy(), table.column("shingles").to_pandas().tolist(), percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return tasks.groupBy("place", "low", "high").applyInArrow(run, "a long, b long")
+    return tasks.join(members.select("id", "shingles"), "id").groupBy("unit", "low", "high").applyInArrow(run, "a long, b long")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
