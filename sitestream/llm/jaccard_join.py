@@ -201,9 +201,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     sets = shingle_sets(texts.where(F.col("id").isNotNull()), shingle_words, percent, "window").where("n > 0")
     classes = written(sets.groupBy("class").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("shingles").alias("shingles")))
     seekers = written(_seekers(classes, percent))
-    wanted = small_side(seekers.select("id", F.col("class").alias("wanted"), "typical", "places"))
+    wanted = small_side(seekers.select("id", F.col("class").alias("wanted")))
     full = shingle_sets(texts.join(wanted, "id"), shingle_words, percent, "all").where(F.col("class") == F.col("wanted"))
-    members = written(full.select("id", "typical", "places", "shingles"))
+    members = written(full.select("id", "class", "shingles").join(seekers, ["id", "class"]).drop("class"))
     links = written(_links_to_typical(members, percent))
     groups = components(links)
     further = written(_links_between_groups(members, groups, percent))
