@@ -20,6 +20,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "true",
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -33,9 +34,12 @@ def parse_body(body: Column | str) -> Column:
     """Parse a text body into a struct of the 21 fields plus the corrupt-record field.
 
     The struct itself is null when the body is null, empty or only white space.
+    ``from_json`` stops reading after the first object, so a body with more
+    text behind it is told by its length as an array and counts as malformed.
     """
     col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, PARSE_SCHEMA, JSON_OPTIONS)
+    alone = F.json_array_length(F.concat(F.lit("["), F.ltrim(col, F.lit("\ufeff")), F.lit(",0]"))) == 2
+    return F.from_json(F.when(alone | (F.btrim(col, F.lit(" \t\r\n")) == ""), col).when(col.isNotNull(), F.lit("!")), PARSE_SCHEMA, JSON_OPTIONS)
 
 
 def is_empty_body(parsed: Column) -> Column:

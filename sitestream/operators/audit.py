@@ -209,8 +209,8 @@ def offset_loss_report(commits: DataFrame, topic: DataFrame) -> DataFrame:
 
 
 def resume_offsets(commits: DataFrame) -> DataFrame:
-    """Per (topic, partition), the end offset of its last committed batch (none if never)."""
-    return _committed_end(commits).where(F.col("committed_end").isNotNull())
+    """Per (topic, partition), the end offset of its last committed batch; null if it never committed one."""
+    return _committed_end(commits)
 
 
 def uncommitted_batches(commits: DataFrame, topic: DataFrame) -> DataFrame:

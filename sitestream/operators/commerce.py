@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sitestream.functions.money import cents
 from sitestream.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
 from sitestream.operators.reports import count_rows, with_kind
+from sitestream.plans.workspace import checkpoint_root
 
 def zero_money():
     return F.lit(0).cast("decimal(18,2)")
@@ -28,7 +29,7 @@ def campaign_daily_revenue(landed: DataFrame) -> DataFrame:
     c = conversions(landed)
     return c.groupBy("date", "campaign_id").agg(
         count_rows().alias("conversions"),
-        F.count("value").alias("valued"),
+        F.count("conversion_value").alias("valued"),
         F.coalesce(F.sum("value"), zero_money()).cast("decimal(18,2)").alias("revenue"),
         F.sum((F.col("value") < 0).cast("long")).alias("refunds"),
     ).withColumn("refunds", F.coalesce("refunds", F.lit(0)).cast("long"))
@@ -43,12 +44,14 @@ def product_revenue_rank(landed: DataFrame) -> DataFrame:
     # its own amounts, and adds the count of all earlier partitions, taken
     # from a table with one row per partition. No task holds every amount.
     spark = landed.sparkSession
+    checkpoint_root(spark)
     parts = max(1, spark.sparkContext.defaultParallelism)
     levels = (
         rev.select("revenue")
         .distinct()
         .repartitionByRange(parts, F.desc("revenue"))
         .withColumn("pid", F.spark_partition_id())
+        .checkpoint()  # both uses below must see the same partitions
     )
     local = levels.withColumn("local", F.row_number().over(Window.partitionBy("pid").orderBy(F.desc("revenue"))))
     before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,11 +70,11 @@ def conversion_value_stats_by_campaign(landed: DataFrame) -> DataFrame:
     c = conversions(landed).where(F.col("value").isNotNull())
     return c.groupBy("campaign_id").agg(
         count_rows().alias("n"),
-        F.min("value").cast("decimal(12,2)").alias("min_value"),
-        F.max("value").cast("decimal(12,2)").alias("max_value"),
+        F.min("value").try_cast("decimal(12,2)").alias("min_value"),
+        F.max("value").try_cast("decimal(12,2)").alias("max_value"),
         F.avg(F.col("value").cast("double")).alias("mean_value"),
         # The value at position ceil(n/2) in ascending order, exactly.
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").cast("decimal(12,2)").alias("median_value"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").try_cast("decimal(12,2)").alias("median_value"),
     )
 
 

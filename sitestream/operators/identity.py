@@ -67,7 +67,7 @@ def identity_components(landed: DataFrame) -> DataFrame:
     from sitestream.plans.workspace import checkpoint_root
 
     checkpoint_root(spark)
-    edges = signup_emails(landed).select("user_id", F.col("email_norm").alias("key")).distinct()
+    edges = signup_emails(landed).select("user_id", F.col("email_norm").alias("key")).distinct().checkpoint()
     labels = connected_users(edges)
     sizes = labels.groupBy("label").agg(count_rows().alias("size"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("component"), "size")

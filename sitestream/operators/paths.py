@@ -105,4 +105,4 @@ def page_transition_rank(landed: DataFrame) -> DataFrame:
 
     checkpoint_root(landed.sparkSession)
     nodes, edges = click_transitions(landed)
-    return pagerank(nodes, edges.checkpoint())
+    return pagerank(nodes.checkpoint(), edges.checkpoint())

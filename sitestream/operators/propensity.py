@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitestream.operators.reports import with_kind
+from sitestream.plans.workspace import checkpoint_root
 
 FEATURES = [
     "clicks",
@@ -51,7 +52,7 @@ def user_features(landed: DataFrame, sessions: DataFrame) -> DataFrame:
         n((kind == "product_interaction") & (F.col("interaction_type") == "add_to_cart")).alias("carts"),
         n((kind == "product_interaction") & (F.col("interaction_type") == "purchase")).alias("purchases"),
         n(kind == "user_signup").alias("signups"),
-        F.countDistinct("date").cast("double").alias("active_days"),
+        F.countDistinct(F.when(kind != "conversion_event", F.col("date"))).cast("double").alias("active_days"),
         F.max((kind == "conversion_event").cast("double")).alias("label"),
     )
     per_session = sessions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
@@ -74,7 +75,8 @@ def user_features(landed: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def conversion_propensity(landed: DataFrame, sessions: DataFrame) -> tuple[DataFrame, float | None]:
     """Scores for every user and the held-out area under the ROC curve."""
-    users = user_features(landed, sessions)
+    checkpoint_root(landed.sparkSession)
+    users = user_features(landed, sessions).checkpoint()
     train = users.where(F.col("split") == "train")
     model = Pipeline(
         stages=[

@@ -40,5 +40,10 @@ def approx_conversion_quantiles(landed: DataFrame) -> DataFrame:
 
 
 def sample_rows(landed: DataFrame, fraction: float = 0.01, seed: int = 20260301) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; a seed fixes the draw."""
-    return landed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a file-backed table with probability ``fraction``.
+
+    The draw hashes the row's place in its file with the seed, so the same
+    seed gives the same sample however the files are split into tasks.
+    """
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1_000_000))
+    return landed.where(draw < int(fraction * 1_000_000))

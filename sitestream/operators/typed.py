@@ -95,13 +95,15 @@ def session_timing(sessions: DataFrame) -> DataFrame:
     full = sessions.where(
         F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & F.col("duration").isNotNull()
     )
+    # A duration that no timestamp can hold gives no end.
+    held = F.abs(F.col("duration").cast("double")) < F.lit(1e11)
     millis = F.round(F.col("duration").cast("double") * F.lit(1000.0)).cast("long")
     start_us = F.unix_micros("start_time")
     seconds = (F.unix_micros("end_time") - start_us) / F.lit(1_000_000.0)
     return full.select(
         *RECORD_KEY,
         "session_id",
-        F.timestamp_micros(start_us + millis * F.lit(1000)).alias("derived_end"),
+        F.when(held, F.timestamp_micros(start_us + millis * F.lit(1000))).alias("derived_end"),
         seconds.alias("seconds"),
         (F.abs(seconds - F.col("duration").cast("double")) <= F.lit(0.001)).alias("consistent"),
     )

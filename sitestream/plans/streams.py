@@ -157,9 +157,9 @@ def typed_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
     finally:
         records.unpersist()
     written = None
-    for kind in TYPED:
+    for kind, build in TYPED.items():
         counts = (
-            spark.read.parquet(f"{work}/{kind}")
+            spark.read.schema(build(records).schema).parquet(f"{work}/{kind}")
             .groupBy(F.col("date").cast("string").alias("date"))
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(kind).alias("event_kind"), "date", "rows")
@@ -171,8 +171,9 @@ def typed_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
 def _stateful_start(spark: SparkSession, folder: str, job: str, build, keys: list[str]):
     """Start a stateful view of the cleaned stream, upserted by ``keys`` as batches arrive."""
     work = fresh_folder(spark, job)
-    sink = stateful.BucketedUpsert(f"{work}/result", keys)
-    q = stateful.update_writer(build(clean_stream(_topic_stream(spark, folder))), sink, f"{work}/checkpoints/state", None).start()
+    view = build(clean_stream(_topic_stream(spark, folder)))
+    sink = stateful.KeyedBatches(f"{work}/result", keys, view.schema)
+    q = stateful.update_writer(view, sink, f"{work}/checkpoints/state", None).start()
     return q, sink
 
 
@@ -220,9 +221,9 @@ def stream_dedup_bodies(spark: SparkSession, folder: str) -> DataFrame:
         keep=RECORD_KEY + ["broker_time", "digest"],
     )
     keyed = landed_rows(timed, extra=RECORD_KEY + ["broker_time", "digest"])
-    # The result table, keyed by body digest, is the only state: each batch's
-    # rows merge into the buckets they touch, keeping the earliest record.
-    sink = stateful.BucketedUpsert(f"{work}/result", ["digest"], prefer=["broker_time", "partition", "offset"])
+    # Rows are only ever appended, by date; the earliest record of each body
+    # digest is chosen when the table is read.
+    sink = stateful.KeyedBatches(f"{work}/result", ["digest"], keyed.schema, prefer=["broker_time", "partition", "offset"], partition_by="date")
     q = (
         keyed.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{work}/checkpoints/state")

@@ -28,6 +28,9 @@ class LogRowWriter:
 
     def open(self, partition_id, epoch_id):
         self.log = logging.getLogger(self.logger_name)
+        if not self.log.isEnabledFor(logging.INFO):  # a worker starts with warnings only; its error stream is the executor's log
+            self.log.setLevel(logging.INFO)
+            self.log.addHandler(logging.StreamHandler())
         self.partition_id = partition_id
         self.epoch_id = epoch_id
         return True

@@ -8,13 +8,11 @@ from pyspark.sql.types import StructType
 from sitestream.schema import COMMITS_SCHEMA, DROPS_SCHEMA, LANDED_SCHEMA
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    """Folder and file name of a path that names a single Parquet file."""
-    trimmed = path.rstrip("/")
-    if trimmed.endswith(".parquet") or trimmed.endswith(".jsonl") or trimmed.endswith(".json"):
-        folder, _, name = trimmed.rpartition("/")
-        return folder or ".", name
-    return trimmed, None
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any store that Spark reads, is one file and not a folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(target) and store.getFileStatus(target).isFile()
 
 
 def stream_table(
@@ -22,16 +20,18 @@ def stream_table(
 ) -> DataFrame:
     """Stream Parquet files with a fixed schema.
 
-    A path naming one file streams its folder filtered to that file name, since
-    Spark's file source watches folders.
+    A folder streams all its part files. For a single file, its folder is
+    streamed with that name as the filter, since Spark's file source watches
+    folders.
     """
-    folder, name = _split(path)
     reader = spark.readStream.schema(schema)
-    if name:
+    folder = path.rstrip("/")
+    if is_file(spark, folder):
+        folder, _, name = folder.rpartition("/")
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(folder or ".")
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

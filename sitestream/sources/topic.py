@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sitestream.schema import TOPIC_SCHEMA
 from sitestream.sources.tables import stream_table
 
+#: A topic of fewer splits than this is small enough to be shuffled before parsing.
+SMALL_SPLITS = 8
+
 
 def kafka_options(
     bootstrap_servers: str,
@@ -77,12 +80,11 @@ def read_kafka(
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a file-backed topic (a Parquet file or folder).
 
-    A topic held in a few large row groups scans as fewer tasks than the
-    session has cores; such a scan is spread round-robin first so parsing
-    uses every core. Large topics scan as many splits and are left alone.
+    A topic of a few splits is small, and is spread round-robin first so that
+    parsing uses more cores. Anything larger is parsed where it is read.
     """
     df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
+    cores = min(spark.sparkContext.defaultParallelism, SMALL_SPLITS)
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df

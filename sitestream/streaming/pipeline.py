@@ -72,10 +72,19 @@ def stop_all(queries: Sequence[StreamingQuery]) -> None:
             q.stop()
 
 
-def await_queries(queries: Sequence[StreamingQuery], timeout: float | None = None, poll: float = 0.2) -> None:
-    """Wait until every query ends; on the first failure stop the others and raise."""
+def await_queries(
+    queries: Sequence[StreamingQuery], timeout: float | None = None, poll: float = 0.2, on_batch: Callable[[], None] | None = None
+) -> None:
+    """Wait until every query ends; on the first failure stop the others and raise.
+
+    ``on_batch`` is called whenever the first query has finished another batch.
+    """
     deadline = None if timeout is None else time.monotonic() + timeout
+    seen = None
     while True:
+        if on_batch and (done := queries[0].lastProgress) and done["batchId"] != seen:
+            seen = done["batchId"]
+            on_batch()
         for q in queries:
             err = q.exception()
             if err is not None:
@@ -103,11 +112,11 @@ def run_ingest(
     hive: bool = False,
     timeout: float | None = None,
 ) -> tuple[list[StreamingQuery], str | None]:
-    """Run the ingest until its input is exhausted (or it fails), then refresh the table."""
+    """Run the ingest until its input is exhausted (or it fails); the table shows each batch as it lands."""
     queries, name = start_ingest(
         spark, source, path, checkpoint, table, database, fallback, dedupe, extra_sinks, trigger, hive
     )
-    await_queries(queries, timeout)
+    await_queries(queries, timeout, on_batch=(lambda: refresh_events_table(spark, name, hive)) if name else None)
     if name:
         refresh_events_table(spark, name, hive)
     return queries, name

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sitestream.functions.kinds import event_kind
 from sitestream.functions.money import cents
-from sitestream.streaming.upsert import BucketedUpsert
+from sitestream.streaming.upsert import KeyedBatches
 
 
-def update_writer(df: DataFrame, sink: BucketedUpsert, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
+def update_writer(df: DataFrame, sink: KeyedBatches, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
     return (
         df.writeStream.outputMode("update")
         .foreachBatch(sink)
@@ -79,7 +79,7 @@ def user_slots(landed: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 __all__ = [
-    "BucketedUpsert",
+    "KeyedBatches",
     "hourly_rows",
     "hourly_users",
     "user_conversion_totals",

@@ -1,82 +1,50 @@
 """Keyed results kept up to date from a stream's update-mode output.
 
-``BucketedUpsert`` is a ``foreachBatch`` function. Keys hash into a fixed
-number of buckets, stored as partitions of one Parquet table. A micro-batch's
-changed rows are merged only into the buckets they touch: those buckets are
-read (partition pruning), the changed keys replaced, and the buckets written
-back with dynamic partition overwrite, which swaps each bucket's folder in
-when the job commits. A retried batch writes the same content again, so the
-result is exactly once even though ``foreachBatch`` may run a batch twice.
+``KeyedBatches`` is a ``foreachBatch`` function. Each micro-batch's changed
+rows go to a folder of their own, so its cost follows the batch and not the
+table, and a retried batch only replaces its own folder. The current row of a
+key is chosen when the table is read.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-BUCKETS = 64
+BATCH = "_batch"
 
 
-class BucketedUpsert:
-    """Merge changed rows into a bucketed keyed table.
+class KeyedBatches:
+    """Changed rows by batch, read as one row for each key.
 
-    By default a changed row replaces the stored row of its key. With
-    ``prefer``, the table keeps, per key, the row that sorts first by those
-    columns, stored or new; a stream's raw rows can then be merged directly
-    and the table itself is the state.
+    The row of the latest batch counts. With ``prefer``, it is the row that
+    sorts first by those columns, from whatever batch; a stream's raw rows can
+    then be written directly and the table itself is the state.
     """
 
-    def __init__(self, root: str, keys: list[str], buckets: int = BUCKETS, prefer: list[str] | None = None):
+    def __init__(self, root: str, keys: list[str], schema: StructType, prefer: list[str] | None = None, partition_by: str | None = None):
         self.root = root.rstrip("/")
         self.keys = keys
-        self.buckets = buckets
+        self.schema = schema
         self.prefer = prefer
-
-    @property
-    def table(self) -> str:
-        return f"{self.root}/table"
-
-    @property
-    def batches(self) -> str:
-        return f"{self.root}/_batches"
-
-    def _committed(self, spark: SparkSession) -> bool:
-        try:
-            return spark.read.parquet(self.batches).limit(1).count() > 0
-        except Exception:
-            return False
+        self.partition_by = partition_by
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        bucketed = updates.withColumn("_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
-        if self.prefer:
-            bucketed = self._first(bucketed)
-        merged = bucketed
-        if self._committed(spark):
-            touched = [r[0] for r in bucketed.select("_bucket").distinct().collect()]
-            old = spark.read.parquet(self.table).where(F.col("_bucket").isin(touched))
-            if self.prefer:
-                merged = self._first(old.unionByName(bucketed))
-            else:
-                merged = old.join(bucketed.select(*self.keys), self.keys, "left_anti").unionByName(bucketed)
-            # Cut the plan from the files it reads before those buckets are rewritten.
-            merged = merged.checkpoint()
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            # One task per bucket writes one file per bucket, not one per task.
-            merged.repartition(self.buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(self.table)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.batches)
-
-    def _first(self, rows: DataFrame) -> DataFrame:
-        """Per key, the row that sorts first by the preferred columns."""
-        order = F.struct(*[F.col(c) for c in self.prefer])
-        record = F.struct(*[F.col(c) for c in rows.columns])
-        return rows.groupBy(*self.keys).agg(F.min_by(record, order).alias("_r")).select("_r.*")
+        writer = updates.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(f"{self.root}/{BATCH}={batch_id}")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        if not self._committed(spark):
-            return None
-        return spark.read.parquet(self.table).drop("_bucket")
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of each key; no rows if no batch was written. Any other failure is raised."""
+        try:
+            rows = spark.read.schema(StructType([*self.schema]).add(BATCH, "long")).parquet(self.root)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], self.schema)
+        record = F.struct(*[F.col(c) for c in self.schema.names])
+        order = F.struct(*[F.col(c) for c in self.prefer]) if self.prefer else -F.col(BATCH)
+        return rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(F.min_by(record, order).alias("_row")).select("_row.*")
