@@ -1,12 +1,9 @@
 """Maintenance of a date-partitioned landed table: backfill, merge, compaction.
 
-A table here is a Parquet folder partitioned by ``date``. Jobs that rewrite
-every date write a complete new version folder and return it; the caller
-points readers (for example the catalog table's location) at the new
-version in one step, so a reader sees the old table or the new one and never
-a mix. Backfill rewrites only the dates in its range, with Spark's dynamic
-partition overwrite: each replaced date's folder is swapped in when the job
-commits, and dates outside the range are never opened.
+Merge and compaction write a complete new version folder of a table; backfill
+writes only the dates of its range. ``plans.catalog.switch_dates`` then makes
+the catalog table's readers see the new files, each date in one step. Nothing
+is overwritten, so a table that a stream wrote can be maintained as well.
 """
 
 from __future__ import annotations
@@ -14,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitestream.plans.catalog import switch_dates
 from sitestream.schema import LANDED_COLUMNS
 from sitestream.sources.tables import read_landed
 
@@ -21,20 +19,17 @@ from sitestream.sources.tables import read_landed
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def backfill_dates(spark: SparkSession, table: str, replay: DataFrame, first: str, last: str) -> DataFrame:
-    """Replace the dates ``first``..``last`` of ``table`` with the replay's rows for those dates.
+def backfill_dates(spark: SparkSession, table: str, replay: DataFrame, first: str, last: str, target: str) -> DataFrame:
+    """Replace the dates ``first``..``last`` of a catalog table with the replay's rows for those dates.
 
     ``replay`` holds landed rows (for example ``land_topic`` of a topic replay);
-    its rows outside the range are not written.
+    its rows outside the range are not written. Dates of the range without a
+    replayed row end up empty. ``target`` is a new folder for the files.
     """
-    in_range = replay.where((F.col("date") >= first) & (F.col("date") <= last)).select(*LANDED_COLUMNS)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        in_range.write.mode("overwrite").partitionBy("date").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_landed(spark, table)
+    in_range = replay.where(F.col("date").between(first, last)).select(*LANDED_COLUMNS)
+    in_range.write.partitionBy("date").parquet(target)
+    switch_dates(spark, table, target, first, last)
+    return spark.table(table)
 
 
 def merge_distinct(spark: SparkSession, table: str, fresh: DataFrame, target: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitestream.schema import landed_ddl
+from sitestream.sources.tables import read_landed
 
 
 def _quote(ident: str) -> str:
@@ -55,6 +56,31 @@ def refresh_events_table(spark: SparkSession, name: str, hive: bool = False) ->
     spark.catalog.refreshTable(name)
 
 
+def switch_dates(spark: SparkSession, name: str, folder: str, first: str | None = None, last: str | None = None) -> None:
+    """Make readers of a table see the dates of a rewritten folder, each date in one step.
+
+    With ``first`` and ``last``, only those dates change, and the table must
+    have been switched as a whole before. Dates of the range that the folder
+    lacks leave the table. No file is removed, so running readers finish on
+    the old ones.
+    """
+    written = {r.date for r in read_landed(spark, folder).select("date").distinct().collect()}
+    known = {r.partition.removeprefix("date=") for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for date in sorted(written):
+        part, place = f"PARTITION (`date` = {_literal(date)})", _literal(f"{folder}/date={date}")
+        if date in known:
+            spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {place}")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION {place}")
+    for date in sorted(known - written):
+        if (first is None or date >= first) and (last is None or date <= last):
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION (`date` = {_literal(date)})")
+    if first is None and last is None:
+        # A table over a stream's output ignores its partitions until this step.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+    spark.catalog.refreshTable(name)
+
+
 def read_events_table(spark: SparkSession, name: str) -> DataFrame:
     """Full read through the catalog; filters on ``date`` prune folders."""
     return spark.table(name)

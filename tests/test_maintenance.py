@@ -1,4 +1,4 @@
-"""Copy removal switch and compaction file counts."""
+"""Copy removal switch, and maintenance of tables that the ingest wrote."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ import tempfile
 
 from helpers import rows_of
 from sitestream.operators.ingest import land_topic
-from sitestream.operators.maintenance import compact, files_per_date
+from sitestream.operators.maintenance import backfill_dates, compact, files_per_date, merge_distinct
+from sitestream.plans.catalog import switch_dates
 from sitestream.schema import RECORD_KEY
 from sitestream.sources.tables import read_landed
 from sitestream.sources.topic import read_topic, stream_topic
@@ -43,3 +44,28 @@ def test_compaction_files_follow_target_size(spark, sf01):
         # Rows hash over the slots, so a tiny date may leave a slot empty.
         assert 1 <= files[d] <= want
     assert max(files.values()) > 1
+
+
+def test_maintained_ingest_table_is_read_through_the_catalog(spark, sf001):
+    work = tempfile.mkdtemp(prefix="sitestream-maintain-")
+    topic = os.path.join(sf001, "site_topic.parquet")
+    _, name = run_ingest(spark, stream_topic(spark, topic), f"{work}/landed", f"{work}/ck", table="maintained", database="maintenance")
+    landed = rows_of(spark.table(name))
+    compact(spark, f"{work}/landed", f"{work}/v1")
+    switch_dates(spark, name, f"{work}/v1")
+    assert rows_of(spark.table(name)) == landed
+    assert all("/v1/" in f for f in spark.table(name).inputFiles())
+
+    # The replay lacks one date of the range, and holds rows outside it.
+    first, gap, last = "2026-03-05", "2026-03-07", "2026-03-09"
+    replay = land_topic(read_topic(spark, topic)).where(f"date <> '{gap}'").limit(600)
+    replay.write.parquet(f"{work}/replay")
+    replay = read_landed(spark, f"{work}/replay")
+    out = rows_of(backfill_dates(spark, name, replay, first, last, f"{work}/backfill"))
+    kept = [r for r in landed if not first <= r[-1] <= last]
+    assert out == sorted(kept + [r for r in rows_of(replay) if first <= r[-1] <= last], key=repr)
+    assert any(r[-1] == gap for r in landed) and not any(r[-1] == gap for r in out)
+
+    merge_distinct(spark, f"{work}/landed", replay, f"{work}/v2")
+    switch_dates(spark, name, f"{work}/v2")
+    assert rows_of(spark.table(name)) == sorted(set(landed), key=repr)
