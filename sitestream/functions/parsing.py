@@ -30,6 +30,12 @@ def decode_body(value: Column | str) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
+def is_one_value(text: Column | str) -> Column:
+    """True when the text is one JSON value with nothing behind it; null when it is not JSON."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2
+
+
 def parse_body(body: Column | str) -> Column:
     """Parse a text body into a struct of the 21 fields plus the corrupt-record field.
 
@@ -38,7 +44,7 @@ def parse_body(body: Column | str) -> Column:
     text behind it is told by its length as an array and counts as malformed.
     """
     col = F.col(body) if isinstance(body, str) else body
-    alone = F.json_array_length(F.concat(F.lit("["), F.ltrim(col, F.lit("\ufeff")), F.lit(",0]"))) == 2
+    alone = is_one_value(F.ltrim(col, F.lit("\ufeff")))
     return F.from_json(F.when(alone | (F.btrim(col, F.lit(" \t\r\n")) == ""), col).when(col.isNotNull(), F.lit("!")), PARSE_SCHEMA, JSON_OPTIONS)
 
 

@@ -18,6 +18,7 @@ from sitestream.functions.parsing import decode_body, parse_body
 from sitestream.operators.ingest import clean_topic, parse_records, reject_reason, with_event_time
 from sitestream.schema import FIELD_NAMES, RECORD_KEY, TYPED_FIELDS
 from sitestream.functions.times import utc_date
+from sitestream.sources.topic import EARLIEST_OFFSET
 
 # Offsets per block when looking for gaps; bounds the rows one window sorts.
 OFFSET_BLOCK = 1 << 20
@@ -186,7 +187,7 @@ def offset_loss_report(commits: DataFrame, topic: DataFrame) -> DataFrame:
     offs = distinct_offsets(topic)
     # One row per (topic, partition) in the log; its size is bounded by the
     # number of topic partitions, so the join below never shuffles the topic.
-    joined = offs.join(ends, ["topic", "partition"], "inner")
+    joined = offs.join(F.broadcast(ends), ["topic", "partition"], "inner")
     held = joined.groupBy("topic", "partition").agg(
         F.min("offset").alias("earliest"),
         F.sum(
@@ -213,6 +214,17 @@ def resume_offsets(commits: DataFrame) -> DataFrame:
     return _committed_end(commits)
 
 
+def restart_positions(commits: DataFrame, topic: DataFrame) -> DataFrame:
+    """Where a restart begins in every partition of the topic or the log: the last committed end, else earliest."""
+    partitions = topic.select("topic", "partition").distinct().withColumn("committed_end", F.lit(None).cast("long"))
+    return (
+        _committed_end(commits)
+        .unionByName(partitions)
+        .groupBy("topic", "partition")
+        .agg(F.coalesce(F.max("committed_end"), F.lit(EARLIEST_OFFSET)).cast("long").alias("start_offset"))
+    )
+
+
 def uncommitted_batches(commits: DataFrame, topic: DataFrame) -> DataFrame:
     """Batches planned but never committed, with the records each must replay."""
     open_batches = commits.where(F.col("committed_at").isNull())

@@ -9,6 +9,8 @@ a Hive-enabled session) has its partitions recovered on every refresh instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitestream.schema import landed_ddl
@@ -56,6 +58,23 @@ def refresh_events_table(spark: SparkSession, name: str, hive: bool = False) ->
     spark.catalog.refreshTable(name)
 
 
+def table_dates(spark: SparkSession, name: str) -> set[str]:
+    """Dates the catalog lists for a table; none while the table is read through a stream's commit log."""
+    return {r.partition.removeprefix("date=") for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+
+def point_dates(spark: SparkSession, name: str, folder: str, dates: Iterable[str]) -> None:
+    """Make readers of a table see the given dates as a folder has them; other dates stay."""
+    known = table_dates(spark, name)
+    for date in sorted(dates):
+        part, place = f"PARTITION (`date` = {_literal(date)})", _literal(f"{folder}/date={date}")
+        if date in known:
+            spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {place}")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION {place}")
+    spark.catalog.refreshTable(name)
+
+
 def switch_dates(spark: SparkSession, name: str, folder: str, first: str | None = None, last: str | None = None) -> None:
     """Make readers of a table see the dates of a rewritten folder, each date in one step.
 
@@ -65,13 +84,8 @@ def switch_dates(spark: SparkSession, name: str, folder: str, first: str | None
     the old ones.
     """
     written = {r.date for r in read_landed(spark, folder).select("date").distinct().collect()}
-    known = {r.partition.removeprefix("date=") for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    for date in sorted(written):
-        part, place = f"PARTITION (`date` = {_literal(date)})", _literal(f"{folder}/date={date}")
-        if date in known:
-            spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {place}")
-        else:
-            spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION {place}")
+    known = table_dates(spark, name)
+    point_dates(spark, name, folder, written)
     for date in sorted(known - written):
         if (first is None or date >= first) and (last is None or date <= last):
             spark.sql(f"ALTER TABLE {name} DROP PARTITION (`date` = {_literal(date)})")

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitestream.operators.maintenance import file_layout
 from sitestream.plans.catalog import read_events_table
 from sitestream.plans.workspace import fresh_folder, table_path
 from sitestream.sources.tables import read_landed
@@ -72,3 +73,9 @@ def daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many events landed each day, counted through the declared table."""
     _, _, name = ingest_topic_folder(spark, table_path(folder, "site_topic"), "daily_event_counts")
     return spark.table(name).groupBy("date").agg(F.count(F.lit(1)).alias("n_events"))
+
+
+def landed_file_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and rows of each date the ingest has landed, to see when compaction is due."""
+    _, landed, _ = ingest_topic_folder(spark, table_path(folder, "site_topic"), "landed_file_layout")
+    return file_layout(read_landed(spark, landed))

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitestream.operators import commerce, identity, paths, reports, sampling, sessions
-from sitestream.plans.workspace import table_path
+from sitestream.operators import commerce, email_history, identity, paths, related, reports, sampling, sessions
+from sitestream.operators.ingest import land_topic
+from sitestream.plans.workspace import fresh_folder, table_path
 from sitestream.sources.tables import read_landed
+from sitestream.sources.topic import read_topic
 
 
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,6 +263,35 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS ev
   bool_or(conversion_id IS NOT NULL) AS converted FROM n GROUP BY user_id, s"""
 
 
+def related_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the ten products whose users overlap most with its own."""
+    return related.related_products(_landed(spark, folder))
+
+
+RELATED_PRODUCTS_SQL = f"""WITH u AS (SELECT DISTINCT user_id, product_id FROM {LANDED_SQL}
+  WHERE kind = 'product_interaction' AND user_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS users FROM u GROUP BY 1),
+s AS (SELECT a.product_id, b.product_id AS related_id, count(*) AS shared_users
+  FROM u a JOIN u b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+j AS (SELECT s.*, shared_users / (na.users + nb.users - shared_users) AS similarity
+  FROM s JOIN n na ON na.product_id = s.product_id JOIN n nb ON nb.product_id = s.related_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, related_id) AS rank FROM j)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, related_id, shared_users, similarity FROM r WHERE rank <= 10"""
+
+
+def user_email_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's e-mail addresses with the period each was valid.
+
+    The history is first written from the landed table; the topic's sign-ups
+    are then merged into it, and may split periods already there.
+    """
+    work = fresh_folder(spark, "user_email_history")
+    email_history.email_sightings(_landed(spark, folder)).write.parquet(f"{work}/v0")
+    fresh = email_history.email_sightings(land_topic(read_topic(spark, table_path(folder, "site_topic"))))
+    email_history.merge_sightings(spark.read.parquet(f"{work}/v0"), fresh).write.parquet(f"{work}/v1")
+    return email_history.email_periods(spark.read.parquet(f"{work}/v1"))
+
+
 def page_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Damped random-walk score of page paths over the click transition graph."""
     return paths.page_transition_rank(_landed(spark, folder))
@@ -290,7 +321,6 @@ def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user conversion score from activity and sessions (logistic regression)."""
     from sitestream.operators.propensity import conversion_propensity as score
     from sitestream.operators.typed import classified_records, sessions_typed
-    from sitestream.sources.topic import read_topic
 
     sessions_df = sessions_typed(classified_records(read_topic(spark, table_path(folder, "site_topic"))))
     scored, _ = score(_landed(spark, folder), sessions_df)

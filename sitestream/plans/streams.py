@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitestream.operators import audit, typed
-from sitestream.operators.ingest import clean_topic, landed_rows, parse_records, reject_reason, with_event_time
+from sitestream.operators.ingest import clean_topic, landed_rows, parse_records, with_event_time
+from sitestream.operators.repair import repaired_records
 from sitestream.plans.ingest import ingest_topic_folder
 from sitestream.plans.workspace import fresh_folder, table_path
 from sitestream.schema import LANDED_COLUMNS, LANDED_SCHEMA, RECORD_KEY
@@ -22,38 +23,40 @@ from sitestream.sinks.topic import publish_frame, publish_stream, topic_frame
 from sitestream.sources.tables import read_commits, read_landed, stream_drops
 from sitestream.sources.topic import read_topic, stream_topic
 from sitestream.streaming import stateful
+from sitestream.streaming.outcomes import REJECTED_SCHEMA, OutcomeBatches, outcome_stream
 from sitestream.streaming.pipeline import await_queries, clean_stream
+from sitestream.streaming.progress import BatchLog
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_topic(spark, table_path(folder, "site_topic"))
 
 
-def _progress(spark: SparkSession, queries) -> DataFrame:
-    """Per query and micro-batch: the rows it took in."""
-    rows = [
-        (q.name or str(q.id), int(p["batchId"]), int(p["numInputRows"]))
-        for q in queries
-        for p in q.recentProgress
-    ]
-    return spark.createDataFrame(rows, "query string, batch_id long, input_rows long")
+def _file_outcomes(spark: SparkSession, folder: str, job: str) -> tuple[str, OutcomeBatches]:
+    """Ingest the topic with an account of every record; return the work folder and what was written."""
+    work = fresh_folder(spark, job)
+    sink = OutcomeBatches(f"{work}/ingest")
+    await_queries([outcome_stream(_topic_stream(spark, folder), sink, f"{work}/checkpoints/ingest").start()])
+    return work, sink
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Land valid records and write every other record, with reason and raw body, to a quarantine table."""
-    work = fresh_folder(spark, "quarantine_rejects")
-    source = _topic_stream(spark, folder)
-    landing = parquet_stream(clean_stream(source), f"{work}/landed", f"{work}/checkpoints/landed").start()
-    raw = source.dropDuplicates(RECORD_KEY).select(*RECORD_KEY, F.col("timestamp").alias("broker_time"), "value")
-    timed = with_event_time(parse_records(raw, keep=RECORD_KEY + ["broker_time"], keep_body=True))
-    rejects = (
-        timed.withColumn("reason", reject_reason())
-        .where(F.col("reason").isNotNull())
-        .select(*RECORD_KEY, "broker_time", "body", "reason")
-    )
-    quarantine = parquet_stream(rejects, f"{work}/quarantine", f"{work}/checkpoints/quarantine", partition_by=None)
-    await_queries([landing, quarantine.start()])
-    return spark.read.parquet(f"{work}/quarantine")
+    _, sink = _file_outcomes(spark, folder, "quarantine_rejects")
+    return sink.rejected(spark)
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend rejected records that allow it, and land them by date.
+
+    The quarantine table is read as a stream with a checkpoint of its own, so
+    another replay lands only what has been rejected since.
+    """
+    work, sink = _file_outcomes(spark, folder, "quarantine_replay")
+    rejected = spark.readStream.schema(REJECTED_SCHEMA).parquet(sink.rejected_path)
+    repaired = repaired_records(rejected.dropDuplicates(RECORD_KEY))
+    await_queries([parquet_stream(repaired, f"{work}/repaired", f"{work}/checkpoints/repaired").start()])
+    return spark.read.schema(repaired.schema).parquet(f"{work}/repaired")
 
 
 def fan_out_sinks(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,30 +71,27 @@ def fan_out_sinks(spark: SparkSession, folder: str) -> DataFrame:
     return read_row_files(spark, rows_dir, LANDED_SCHEMA)
 
 
-def row_log_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Log every landed row through a callback on the executors; returns rows seen per batch."""
+def _watched_ingest(spark: SparkSession, folder: str, job: str, start) -> DataFrame:
+    """Ingest the topic with a debugging sink beside the table; return the rows that sink saw in each batch."""
     queries = []
 
-    def logged(cleaned, checkpoint):
-        q = row_stream(cleaned, LogRowWriter(), checkpoint, query_name=None).start()
-        queries.append(q)
-        return q
+    def sink(cleaned, checkpoint):
+        queries.append(start(cleaned, checkpoint))
+        return queries[-1]
 
-    ingest_topic_folder(spark, table_path(folder, "site_topic"), "row_log_sink", extra_sinks=[logged])
-    return _progress(spark, queries)
+    with BatchLog(spark) as log:
+        ingest_topic_folder(spark, table_path(folder, "site_topic"), job, extra_sinks=[sink])
+        return log.rows_per_batch(queries[0])
 
 
-def console_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Print each micro-batch of landed rows, untruncated, 20 rows a batch; returns rows seen per batch."""
-    queries = []
+def row_log_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Log every landed row through a callback on the executors; returns rows seen per batch."""
+    return _watched_ingest(spark, folder, "row_log_sink", lambda rows, checkpoint: row_stream(rows, LogRowWriter(), checkpoint).start())
 
-    def console(cleaned, checkpoint):
-        q = console_stream(cleaned, checkpoint, num_rows=20, truncate=False).start()
-        queries.append(q)
-        return q
 
-    ingest_topic_folder(spark, table_path(folder, "site_topic"), "console_preview", extra_sinks=[console])
-    return _progress(spark, queries)
+def console_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Print each micro-batch of landed rows, untruncated, 20 rows a batch; returns rows seen per batch."""
+    return _watched_ingest(spark, folder, "console_preview", lambda rows, checkpoint: console_stream(rows, checkpoint).start())
 
 
 def file_drop_ingest(spark: SparkSession, folder: str) -> DataFrame:

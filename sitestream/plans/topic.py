@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sitestream.functions.kinds import event_kind
 from sitestream.operators import audit, typed
 from sitestream.operators.ingest import parse_records, with_event_time
-from sitestream.plans.workspace import table_path
+from sitestream.plans.workspace import fresh_folder, table_path
 from sitestream.schema import FIELD_NAMES, RECORD_KEY
 from sitestream.sources.tables import read_commits, read_drops
-from sitestream.sources.topic import read_topic
+from sitestream.sources.topic import read_topic, starting_offsets_json
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +100,14 @@ def offset_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     return audit.offset_loss_report(_commits(spark, folder), _topic(spark, folder))
 
 
+def restart_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a restarted ingest begins in every partition; also kept as starting-offsets text for the reader."""
+    positions = audit.restart_positions(_commits(spark, folder), _topic(spark, folder))
+    text = spark.createDataFrame([(starting_offsets_json(positions),)], "value string")
+    text.write.text(f"{fresh_folder(spark, 'restart_positions')}/starting_offsets")
+    return positions
+
+
 def uncommitted_batches(spark: SparkSession, folder: str) -> DataFrame:
     return audit.uncommitted_batches(_commits(spark, folder), _topic(spark, folder))
 

@@ -1,4 +1,4 @@
-"""Console sink for debugging: prints each micro-batch on the driver."""
+"""Console sink for debugging: prints the first rows of each micro-batch on the driver."""
 
 from __future__ import annotations
 
@@ -14,13 +14,18 @@ def console_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> DataStreamWriter:
-    """Print up to ``num_rows`` rows of every batch, cells untruncated."""
-    w = (
-        df.writeStream.format("console")
-        .option("numRows", str(num_rows))
-        .option("truncate", str(truncate).lower())
-        .option("checkpointLocation", checkpoint)
-    )
+    """Print up to ``num_rows`` rows of every batch, cells untruncated; only those reach the driver."""
+
+    def preview(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            # The count reads the whole batch, which a stream with state needs to go on.
+            print(f"Batch {batch_id}: {rows.count()} rows")
+            rows.show(num_rows, truncate=truncate)
+        finally:
+            rows.unpersist()
+
+    w = df.writeStream.foreachBatch(preview).option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
     return w.trigger(**(trigger or {"availableNow": True}))

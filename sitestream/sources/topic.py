@@ -8,11 +8,16 @@ downstream is source-agnostic.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitestream.schema import TOPIC_SCHEMA
 from sitestream.sources.tables import stream_table
 
+#: Kafka's number for the earliest record that a partition still holds.
+EARLIEST_OFFSET = -2
+
 #: A topic of fewer splits than this is small enough to be shuffled before parsing.
 SMALL_SPLITS = 8
 
@@ -95,19 +100,15 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return stream_table(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
 
 
-def starting_offsets_json(resume: DataFrame, default: int = -2) -> str:
-    """Kafka ``startingOffsets`` JSON from per-partition resume offsets.
+def starting_offsets_json(positions: DataFrame) -> str:
+    """Kafka ``startingOffsets`` text for restart positions (``topic``, ``partition``, ``start_offset``).
 
-    ``resume`` has one row per (topic, partition) with ``committed_end``; it
-    is bounded by the number of topic partitions, so it is collected. ``-2``
-    means earliest for a partition without a committed offset; with
-    ``failOnDataLoss`` off, offsets the broker already dropped start at the
-    earliest one still held.
+    There is one row per topic partition, so the rows are collected. Kafka
+    wants every partition of the subscribed topics named. With
+    ``failOnDataLoss`` off, a position whose records the broker has dropped
+    starts at the earliest one still held.
     """
-    import json
-
     offsets: dict[str, dict[str, int]] = {}
-    for r in resume.select("topic", "partition", "committed_end").collect():
-        end = default if r["committed_end"] is None else int(r["committed_end"])
-        offsets.setdefault(r["topic"], {})[str(r["partition"])] = end
+    for r in positions.select("topic", "partition", "start_offset").collect():
+        offsets.setdefault(r["topic"], {})[str(r["partition"])] = r["start_offset"]
     return json.dumps(offsets, sort_keys=True)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 
-from sitestream.sources.topic import kafka_options, stream_kafka
+from sitestream.operators.audit import restart_positions
+from sitestream.schema import COMMITS_SCHEMA, TOPIC_SCHEMA
+from sitestream.sources.topic import kafka_options, starting_offsets_json, stream_kafka
 
 
 def test_options_map_tls_settings():
@@ -35,15 +40,13 @@ def test_stream_needs_the_connector(spark):
     assert [f.name for f in df.schema.fields][:2] == ["key", "value"]
 
 
-def test_starting_offsets_from_commits(spark, sf001):
-    import json
-    import os
-
-    from sitestream.operators.audit import resume_offsets
-    from sitestream.sources.tables import read_commits
-    from sitestream.sources.topic import starting_offsets_json
-
-    commits = read_commits(spark, os.path.join(sf001, "ingest_commits.parquet"))
-    got = json.loads(starting_offsets_json(resume_offsets(commits)))
-    rows = commits.where("committed_at IS NOT NULL").groupBy("topic", "partition").max("end_offset").collect()
-    assert got == {t: {str(r["partition"]): r["max(end_offset)"] for r in rows if r.topic == t} for t in {r.topic for r in rows}}
+def test_starting_offsets_name_every_partition(spark):
+    # Offsets made up for the test: partition 0 committed, 1 planned only, 2 unknown to the log.
+    t = dt.datetime(2026, 3, 1)
+    commits = spark.createDataFrame(
+        [("c", 0, "a", 0, 0, 7, t, t), ("c", 1, "a", 0, 7, 9, t, None), ("d", 0, "a", 0, 0, 5, t, t), ("c", 0, "a", 1, 0, 4, t, None)],
+        COMMITS_SCHEMA,
+    )
+    topic = spark.createDataFrame([(None, b"", "a", p, 0, t, 0) for p in (0, 2)], TOPIC_SCHEMA)
+    positions = restart_positions(commits, topic)
+    assert json.loads(starting_offsets_json(positions)) == {"a": {"0": 7, "1": -2, "2": -2}}
