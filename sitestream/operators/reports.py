@@ -98,8 +98,10 @@ def top_pages_daily(landed: DataFrame, k: int = 10) -> DataFrame:
 
 def referrer_daily_mix(landed: DataFrame) -> DataFrame:
     per = clicks(landed).groupBy("date", "referrer").agg(count_rows().alias("clicks"))
-    day_total = F.sum("clicks").over(Window.partitionBy("date"))
-    return per.withColumn("share", F.col("clicks") / day_total)
+    # One total a day, so a day's referrers need not meet in one task.
+    totals = clicks(landed).groupBy("date").agg(count_rows().alias("day_total"))
+    shared = per.join(F.broadcast(totals), "date").withColumn("share", F.col("clicks") / F.col("day_total"))
+    return shared.drop("day_total")
 
 
 def click_view_ratio_by_page(landed: DataFrame) -> DataFrame:
