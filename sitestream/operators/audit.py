@@ -76,17 +76,26 @@ def partition_offset_summary(topic: DataFrame) -> DataFrame:
 
 def duplicate_bodies(topic: DataFrame) -> DataFrame:
     """Bodies found in two or more distinct records, with where and when they arrived."""
-    recs = topic.where(F.col("value").isNotNull()).select(*RECORD_KEY, "timestamp", "value").distinct()
-    return (
-        recs.groupBy("value")
+    bodies = topic.where(F.col("value").isNotNull())
+    digest = F.sha2("value", 256).alias("digest")
+    # Counting moves digests only; bodies are fetched for those that repeat,
+    # each from the first record that holds it.
+    repeats = (
+        bodies.select(*RECORD_KEY, "timestamp", digest)
+        .distinct()
+        .groupBy("digest")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.countDistinct("partition").alias("partitions"),
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
+            F.min(F.struct(*RECORD_KEY)).alias("holder"),
         )
         .where(F.col("records") >= 2)
+        .select("holder.*", "records", "partitions", "first_time", "last_time")
     )
+    # A record may be stored in several copies.
+    return bodies.select(*RECORD_KEY, "value").join(repeats, RECORD_KEY).distinct().drop(*RECORD_KEY)
 
 
 def id_collisions(topic: DataFrame) -> DataFrame:

@@ -21,11 +21,12 @@ from sitestream.sinks.parquet import parquet_stream
 from sitestream.sinks.rows import JsonLinesRowWriter, LogRowWriter, read_row_files, row_stream
 from sitestream.sinks.topic import publish_frame, publish_stream, topic_frame
 from sitestream.sources.tables import read_commits, read_landed, stream_drops
-from sitestream.sources.topic import read_topic, stream_topic
+from sitestream.sources.topic import stream_topic
 from sitestream.streaming import stateful
 from sitestream.streaming.outcomes import REJECTED_SCHEMA, OutcomeBatches, outcome_stream
 from sitestream.streaming.pipeline import await_queries, clean_stream
 from sitestream.streaming.progress import BatchLog
+from sitestream.streaming.upsert import read_batches
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,16 +151,23 @@ TYPED = {
 def typed_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Write the five typed tables, dated rows only, each partitioned by date; summarise what was written."""
     work = fresh_folder(spark, "typed_tables_landing")
-    records = typed.classified_records(read_topic(spark, table_path(folder, "site_topic"))).persist()
-    try:
-        for kind, build in TYPED.items():
-            build(records).where(F.col("date").isNotNull()).write.partitionBy("date").parquet(f"{work}/{kind}")
-    finally:
-        records.unpersist()
+    records = typed.classified_records(_topic_stream(spark, folder).dropDuplicates(RECORD_KEY))
+
+    def write_tables(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()  # one micro-batch, parsed once for five tables
+        try:
+            for kind, build in TYPED.items():
+                dated = build(rows).where(F.col("date").isNotNull())
+                dated.write.mode("overwrite").partitionBy("date").parquet(f"{work}/{kind}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    writer = records.writeStream.foreachBatch(write_tables).option("checkpointLocation", f"{work}/checkpoints")
+    await_queries([writer.trigger(availableNow=True).start()])
     written = None
     for kind, build in TYPED.items():
         counts = (
-            spark.read.schema(build(records).schema).parquet(f"{work}/{kind}")
+            read_batches(spark, f"{work}/{kind}", build(records).schema)
             .groupBy(F.col("date").cast("string").alias("date"))
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(kind).alias("event_kind"), "date", "rows")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from sitestream.functions.parsing import decode_body
 from sitestream.operators.ingest import parse_records, reject_reason, with_event_time
 from sitestream.schema import FIELD_NAMES, LANDED_COLUMNS, LANDED_SCHEMA, RECORD_KEY
+from sitestream.streaming.upsert import read_batches
 
 BATCH = "batch_id"
 REJECTED_COLUMNS = [*RECORD_KEY, "broker_time", "body", "reason"]
@@ -73,7 +74,7 @@ class OutcomeBatches:
 
     def _read(self, spark: SparkSession, part: str, schema: str | StructType) -> DataFrame:
         fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-        return spark.read.schema(StructType([*fields]).add(BATCH, "long")).parquet(f"{self.root}/{part}")
+        return read_batches(spark, f"{self.root}/{part}", StructType([*fields]).add(BATCH, "long"))
 
     def landed(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "landed", LANDED_SCHEMA)

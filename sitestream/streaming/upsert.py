@@ -16,6 +16,17 @@ from pyspark.sql.types import StructType
 BATCH = "_batch"
 
 
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Rows of all batch folders under ``root``; no rows if a stream has had no batch yet. Other failures are raised."""
+    reader = spark.read.schema(schema)
+    try:
+        return reader.parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return reader.parquet()
+
+
 class KeyedBatches:
     """Changed rows by batch, read as one row for each key.
 
@@ -39,12 +50,7 @@ class KeyedBatches:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of each key; no rows if no batch was written. Any other failure is raised."""
-        try:
-            rows = spark.read.schema(StructType([*self.schema]).add(BATCH, "long")).parquet(self.root)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return spark.createDataFrame([], self.schema)
+        rows = read_batches(spark, self.root, StructType([*self.schema]).add(BATCH, "long"))
         record = F.struct(*[F.col(c) for c in self.schema.names])
         order = F.struct(*[F.col(c) for c in self.prefer]) if self.prefer else -F.col(BATCH)
         return rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(F.min_by(record, order).alias("_row")).select("_row.*")

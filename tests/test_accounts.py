@@ -76,6 +76,11 @@ def test_every_batch_is_accounted_for_across_restarts(spark, tmp_path):
     assert [(r.offset, r.reason) for r in sink.rejected(spark).orderBy("offset").collect()] == [(1, "malformed"), (3, "empty_payload")]
 
 
+def test_no_batch_gives_no_rows(spark, tmp_path):
+    sink = OutcomeBatches(str(tmp_path / "none"))
+    assert sink.progress(spark).count() == sink.rejected(spark).count() == sink.landed(spark).count() == 0
+
+
 def test_a_log_keeps_more_batches_than_the_query(spark, tmp_path):
     for i in range(4):
         topic_of(spark, [GOOD] * (i + 1), 10 * i).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))

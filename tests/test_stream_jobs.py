@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from sitestream.functions.kinds import event_kind
 from sitestream.functions.money import cents
-from sitestream.operators import audit
+from sitestream.operators import audit, typed
 from sitestream.operators.ingest import land_topic, rejected_records, parse_records, with_event_time, landed_rows
 from sitestream.plans import ingest, streams
 from sitestream.schema import LANDED_COLUMNS, RECORD_KEY
+from sitestream.sinks.topic import topic_frame
 from sitestream.sources.tables import read_commits, read_drops
 from sitestream.sources.topic import read_topic
 
@@ -121,12 +122,17 @@ def test_resume_from_commits(spark, sf001, topic):
     assert rows_of(streams.resume_from_commits(spark, sf001)) == rows_of(land_topic(taken))
 
 
-def test_republish_and_typed_landing(spark, sf001, landed):
-    assert streams.republish_clean_stream(spark, sf001).count() == landed.count()
-    summary = {(r.event_kind, r.date): r.rows for r in streams.typed_tables_landing(spark, sf001).collect()}
-    k = landed.withColumn("k", event_kind()).groupBy("k", "date").count().collect()
-    for r in k:
-        assert summary[(r.k, r.date)] >= r["count"]
+def test_republish_and_typed_landing(spark, sf001, topic, landed):
+    messages = streams.republish_clean_stream(spark, sf001)
+    assert [r for r in messages.select("topic", "key").distinct().collect()] == [("site.clean", None)]
+    assert rows_of(messages.select("value")) == rows_of(topic_frame(landed, "site.clean").select("value"))
+    records = typed.classified_records(topic)
+    want = {
+        (kind, r.date): r["count"]
+        for kind, build in streams.TYPED.items()
+        for r in build(records).where("date IS NOT NULL").groupBy("date").count().collect()
+    }
+    assert {(r.event_kind, r.date): r.rows for r in streams.typed_tables_landing(spark, sf001).collect()} == want
 
 
 def test_stream_source_keeps_every_row(spark, sf001, topic):
