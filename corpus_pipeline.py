@@ -17,8 +17,15 @@ from sitestream.plans.workspace import fresh_folder, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without any language, and set ``lang`` to the one that was recognised."""
-    labelled = language.label_languages(docs, language.learned_languages(docs))
+    """Drop texts without any language, and set ``lang`` to the one that was recognised.
+
+    All labelled documents teach the model. If there are none, no language can
+    be told: texts with a letter stay as they are.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(DOCUMENT_COLUMNS)
+    labelled = language.label_languages(docs, model)
     return labelled.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(DOCUMENT_COLUMNS)
 
 
