@@ -1,14 +1,16 @@
-"""Find licence notices in texts: fixed phrases, and blocks that are close to a template.
+"""Find licence notices in texts: fixed phrases, and passages that are close to a template.
 
 Phrases are matched word by word. Everything reworded is found by a set
-containment join between the lines of all texts and notice templates: a line
-matches if it has at least a given share of the template's distinct words.
+containment join between texts and notice templates: a text comes into
+question if it has at least a given share of the template's distinct words.
 The words of the templates are ordered by how many documents have them. A
-matching line must have one of the rarest few words of the template (the
+matching text must have one of the rarest few words of the template (the
 prefix), enough words in all (the length), and enough left after the first
-shared prefix word (the position); only lines that pass are compared in full.
+shared prefix word (the position); only texts that pass are compared in full.
+There the words must stand together, in a passage of at most twice the
+template's length, which may run over line ends.
 
-The templates are a fixed small table, so they go to the lines and no text is
+The templates are a fixed small table, so they go to the texts and no text is
 shuffled.
 """
 
@@ -35,8 +37,10 @@ TEMPLATES = [
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
 ]
-#: Share of a template's words, in percent, that a matching line has.
+#: Share of a template's words, in percent, that a matching passage has.
 CONTAINED = 90
+#: A passage has at most so many times the words of the template.
+STRETCH = 2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,44 +69,79 @@ def phrase_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return found.select("id", "n_words", F.sort_array(F.concat(*columns)).alias("places"), F.array_distinct(labels).alias("phrase_labels"))
 
 
-def _ordered_templates(texts: DataFrame) -> list[tuple[str, list[str]]]:
-    """Each template's distinct words, the one that the fewest documents have first."""
+def _ordered_templates(texts: DataFrame) -> list[tuple[str, list[str], int]]:
+    """Each template's distinct words, the one that the fewest documents have first, and the most words of a passage."""
     known = sorted({w for _, t in TEMPLATES for w in t.split()})
     words = F.array_intersect(F.split(plain("text"), " "), F.array(*map(F.lit, known)))
     rows = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()  # as many as known words
     documents = {r["word"]: r["n"] for r in rows}
-    return [(label, sorted(set(t.split()), key=lambda w: (documents.get(w, 0), w))) for label, t in TEMPLATES]
+    return [(label, sorted(set(t.split()), key=lambda w: (documents.get(w, 0), w)), STRETCH * len(t.split())) for label, t in TEMPLATES]
 
 
-def template_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", contained: int = CONTAINED) -> DataFrame:
-    """Lines that have at least ``contained`` percent of a template's words: ``id``, ``line`` (from 0), ``label``, ``share``."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+
+
+def _containing(blocks: DataFrame, texts: DataFrame, contained: int) -> DataFrame:
+    """Blocks (``plain``) with ``contained`` percent of a template's words, with the template; some come twice."""
     index = []
-    for label, words in _ordered_templates(texts):
+    for label, words, longest in _ordered_templates(texts):
         need = -(-len(words) * contained // 100)
-        index += [(word, place, label, words, need) for place, word in enumerate(words[: len(words) - need + 1])]
-    templates = F.broadcast(docs.sparkSession.createDataFrame(index, "word string, place int, label string, template array<string>, need int"))
+        index += [(word, place, label, words, need, longest) for place, word in enumerate(words[: len(words) - need + 1])]
+    templates = F.broadcast(blocks.sparkSession.createDataFrame(index, "word string, place int, label string, template array<string>, need int, longest int"))
     rare = F.array(*(F.lit(w) for w in sorted({w for w, *_ in index})))
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("id", "line", F.array_distinct(F.split(plain("text"), " ")).alias("words"))
-    met = lines.select("id", "line", "words", F.explode(F.array_intersect("words", rare)).alias("word")).join(templates, "word")
+    words = F.array_distinct(F.split("plain", " "))
+    met = blocks.withColumn("words", words).withColumn("word", F.explode(F.array_intersect("words", rare))).join(templates, "word")
     first = met.where((F.size("words") >= F.col("need")) & (F.size("template") - F.col("place") >= F.col("need")))
-    shared = F.size(F.array_intersect("words", "template"))
-    return first.where(shared >= F.col("need")).select("id", "line", "label", (shared / F.size("template")).alias("share")).distinct()
+    return first.withColumn("shared", F.size(F.array_intersect("words", "template"))).where("shared >= need")
+
+
+def template_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", contained: int = CONTAINED) -> DataFrame:
+    """Lines that have at least ``contained`` percent of a template's words: ``id``, ``line`` (from 0), ``label``, ``share``."""
+    texts = _texts(docs, id_col, text_col)
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text")).select("id", "line", plain("text").alias("plain"))
+    return _containing(lines, texts, contained).select("id", "line", "label", (F.col("shared") / F.size("template")).alias("share")).distinct()
+
+
+def _passages() -> Column:
+    """Passages of ``plain`` that have ``need`` words of ``template``: ``share``, ``spare`` (less the longer it is), ``label`` and ``at``, the places of these words."""
+    words = F.transform(F.split("plain", " "), lambda w, i: F.struct(i.alias("at"), F.array_position("template", w).alias("word")))
+    near = lambda hits: F.transform(hits, lambda h, i: F.filter(F.slice(hits, i + 1, F.col("longest")), lambda o: o["at"] < h["at"] + F.col("longest")))
+    # An array of one element holds what is computed once and used in many places.
+    runs = F.transform(F.array(F.filter(words, lambda w: w["word"] > 0)), near)[0]
+    full = F.filter(runs, lambda run: F.size(F.array_distinct(run["word"])) >= F.col("need"))
+    firsts = F.transform(full, lambda run: F.filter(run, lambda o, i: F.array_position(run["word"], o["word"]) == i + 1)["at"])
+    return F.transform(firsts, lambda at: F.struct(
+        (F.size(at) / F.size("template")).alias("share"), (F.element_at(at, 1) - F.element_at(at, -1)).alias("spare"), F.col("label").alias("label"), at.alias("at"),
+    ))
+
+
+def notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", contained: int = CONTAINED) -> DataFrame:
+    """Per text with notices close to templates: ``id``, their labels ``near`` and the best ``share``.
+
+    Of templates that match mostly the same words of a text the closest
+    counts: the one with the largest share, then in the shortest passage, then
+    the last by name. All others count side by side.
+    """
+    texts = _texts(docs, id_col, text_col)
+    found = _containing(texts.select("id", plain("text").alias("plain")), texts, contained)
+    found = found.select("id", F.xxhash64("plain").alias("body"), _passages().alias("passages")).where(F.size("passages") > 0)
+    rank = lambda p: F.struct(p["share"], p["spare"], p["label"])
+    same = lambda p, q: F.size(F.array_intersect(p["at"], q["at"])) * 2 > F.least(F.size(p["at"]), F.size(q["at"]))
+    every = found.groupBy("id", "body").agg(F.array_distinct(F.flatten(F.collect_list("passages"))).alias("every"))
+    closest = F.filter("every", lambda p: ~F.exists("every", lambda q: (q["label"] != p["label"]) & (rank(q) > rank(p)) & same(p, q)))
+    return every.select("id", F.explode(closest).alias("best")).groupBy("id").agg(F.collect_set("best.label").alias("near"), F.max("best.share").alias("share"))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id with the phrases and templates found in the text.
 
-    Returns ``n_words``, ``places``, ``phrase_labels``, ``labels`` (of both
-    kinds, distinct and sorted; of the templates that a line is close to, the
-    closest counts, the last by name in a tie) and ``score``: 1 with a phrase, else the best
-    share of a template, else 0. Null and empty texts have nothing. Rows that
-    share an id, or have none, share what templates find.
+    Returns ``n_words``, ``places``, ``phrase_labels``, ``labels`` (of phrases
+    and of ``notices``, distinct and sorted) and ``score``: 1 with a phrase,
+    else the best share of a template, else 0. Null and empty texts have
+    nothing. Rows that share an id, or have none, share what templates find.
     """
-    best = template_matches(docs, id_col, text_col).groupBy("id", "line").agg(F.max(F.struct("share", "label")).alias("best"))
-    lines = best.groupBy("id").agg(F.collect_set("best.label").alias("near"), F.max("best.share").alias("share"))
-    lines = small_side(written(lines)).withColumnRenamed("id", "near_id")
+    lines = small_side(written(notices(docs, id_col, text_col))).withColumnRenamed("id", "near_id")
     found = phrase_matches(docs, id_col, text_col)
     found = found.join(lines, F.col("id").eqNullSafe(F.col("near_id")), "left")
     labels = F.array_sort(F.array_union("phrase_labels", F.coalesce("near", F.array().cast("array<string>"))))

@@ -34,5 +34,16 @@ def test_join_finds_all_that_comparing_every_line_finds(make_docs):
     assert got == {(i, label) for i, line in enumerate(lines) for label, t in license_scan.TEMPLATES if alike(line, t)}
 
 
+def test_notices_wrapped_over_lines_are_found(make_docs):
+    wrapped = [
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+        ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy"),
+        ("gpl-2", "This work\nis licensed under\nthe GNU General\nPublic License,\nversion 2, in 3 files"),
+    ]
+    rows = {r.doc_id: r.labels for r in license_scan.scan(make_docs([t for _, t in wrapped])).collect()}
+    assert rows == {i: [label] for i, (label, _) in enumerate(wrapped)}
+
+
 def test_empty_table(make_docs):
     assert license_scan.scan(make_docs([])).count() == 0
