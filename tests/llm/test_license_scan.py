@@ -45,5 +45,12 @@ def test_notices_wrapped_over_lines_are_found(make_docs):
     assert rows == {i: [label] for i, (label, _) in enumerate(wrapped)}
 
 
+def test_every_notice_of_a_line_is_found(make_docs):
+    of = dict(license_scan.TEMPLATES)
+    texts = [f"{of['mit']} and more {of['bsd']}", f"{of['gpl-2']}. {'word ' * 20} {of['gpl-3']}", of["cc-by-sa"], f"this work is {of['lgpl']} version 3"]
+    rows = {r.doc_id: r.labels for r in license_scan.scan(make_docs(texts)).collect()}
+    assert rows == {0: ["bsd", "mit"], 1: ["gpl-2", "gpl-3"], 2: ["cc-by-sa"], 3: ["lgpl"]}
+
+
 def test_empty_table(make_docs):
     assert license_scan.scan(make_docs([])).count() == 0
