@@ -32,10 +32,12 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 #: Elements that can be the slot of an article.
 SECTIONS = set("article main section div body td".split())
 #: Elements whose content is not text of the article, and words in a class or id that say the same.
-ASIDE = set("head nav footer aside form menu dialog figcaption".split())
+ASIDE = set("head nav footer aside menu dialog figcaption".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*)(?:$|[\s_-])", re.I
 )
+#: Elements that hold the article or its titles whatever their names say.
+NEVER_ASIDE = set("html body main article h1 h2 h3 h4 h5 h6".split())
 #: An element of these ends an open one of the same kind: its end tag may be left out.
 ONE_AT_A_TIME = set("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 
@@ -46,14 +48,15 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def blocks(html: str) -> Iterator[tuple[str, str]]:
+def blocks(html: str) -> list[tuple[str, str]]:
     """The page's elements and texts in order, each with its path.
 
     An element that is not inline gives its path and an empty text as it
     opens. A run of text up to the next such tag is a block. ``!`` in a path
     stands for a part that belongs to no article.
     """
-    way: list[tuple[str, str]] = [("", "")]
+    names, parents, asides = [""], [0], [""]
+    way, found = [0], []
     at, held = 0, []
     for tag in _MARKUP.finditer(html):
         held.append(html[at : tag.start()])
@@ -64,23 +67,62 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
                 held.append(" ")
             continue
         if text := " ".join(unescape("".join(held)).split()):
-            yield way[-1][1], text
+            found.append((way[-1], text))
         held = []
         if tag[2]:
-            if any(n == name for n, _ in way):
-                while way.pop()[0] != name:
+            if any(names[n] == name for n in way):
+                while names[way.pop()] != name:
                     pass
         else:
-            if name in ONE_AT_A_TIME and way[-1][0] == name:
+            if name in ONE_AT_A_TIME and names[way[-1]] == name:
                 way.pop()
-            names = " ".join("".join(m) for m in _NAMES.findall(tag[4]))
-            path = f"{way[-1][1]}/{'!' if name in ASIDE or ASIDE_NAMES.search(names) else ''}{name}"
-            yield path, ""
+            named = name == "form" or name not in NEVER_ASIDE and ASIDE_NAMES.search(" ".join("".join(m) for m in _NAMES.findall(tag[4])))
+            found.append((len(names), ""))
+            parents.append(way[-1])
+            asides.append("kind" if name in ASIDE else "name" if named else "")
             if name not in EMPTY:
-                way.append((name, path))
+                way.append(len(names))
+            names.append(name)
     held.append(html[at:])
     if text := " ".join(unescape("".join(held)).split()):
-        yield way[-1][1], text
+        found.append((way[-1], text))
+    if "name" in asides:
+        _clear_wrappers(names, parents, asides, found)
+    paths = [""]
+    for name, parent, aside in zip(names[1:], parents[1:], asides[1:]):
+        paths.append(f"{paths[parent]}/{'!' if aside else ''}{name}")
+    return [(paths[n], text) for n, text in found]
+
+
+def _clear_wrappers(names: list[str], parents: list[int], asides: list[str], found: list[tuple[int, str]]) -> None:
+    """Elements that are asides by name only are none if they contain the article.
+
+    That is ``main``, or an ``article`` outside all asides. On a page with
+    neither it is in the aside that has an ``article`` or ``h1`` and more text
+    than stands outside of asides; any aside will do if no text stands there.
+    """
+
+    def clear(n: int) -> None:
+        while n:
+            if asides[n] == "name":
+                asides[n] = ""
+            n = parents[n]
+
+    for n, name in enumerate(names):
+        if name == "main":
+            clear(n)
+    inside = [0]
+    for n in range(1, len(names)):
+        inside.append(n if asides[n] else inside[parents[n]])
+    if any(name in ("article", "main") and not inside[n] for n, name in enumerate(names)):
+        return
+    chars = [0] * len(names)
+    for n, text in found:
+        chars[inside[n]] += len(text)
+    titled = {inside[n] for n, name in enumerate(names) if name in ("article", "h1")}
+    wrappers = [n for n, aside in enumerate(asides) if aside == "name" and chars[n] > chars[0] and (n in titled or not chars[0])]
+    if wrappers:
+        clear(max(wrappers, key=lambda n: (n in titled, chars[n])))
 
 
 def host_elements(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

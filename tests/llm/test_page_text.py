@@ -31,6 +31,15 @@ def test_broken_markup_does_not_stop_it(spark):
     assert len(got) == len(odd) and got[2] == "text only" and got[6] == "a\n\nb" and got[8] == "deep"
 
 
+def test_names_of_wrappers_and_headings_do_not_drop_the_article(spark):
+    article = '<article><h1>Title</h1><p>Text</p><h2 id="related-work">Related work</h2></article>'
+    pages = [
+        f'<body class="single has-sidebar">{article}</body>', f'<main class="content with-sidebar">{article}</main>', f'<div class="has-sidebar"><form>{article}</form></div><div id="comments">Nice</div>',
+        '<header>Site</header><div class="with-sidebar"><h1>Title</h1><p>Text</p><h2>Related work</h2></div>', f'{article}<div id="comments"><article>{"Nice " * 50}</article></div>',
+    ]
+    assert set(run(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]).values()) == {"Title\n\nText\n\nRelated work"}
+
+
 def test_every_page_of_the_table(spark, sf01):
     """The pages mark their article, so a pattern can say what is in it."""
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
