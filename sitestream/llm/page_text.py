@@ -31,8 +31,10 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that can be the slot of an article.
 SECTIONS = set("article main section div body td".split())
+#: Elements whose content is left out up to their end tag, if they have one.
+HIDDEN = set("template noscript iframe svg select textarea button object canvas math".split())
 #: Elements whose content is not text of the article, and words in a class or id that say the same.
-ASIDE = set("head nav footer aside menu dialog figcaption".split())
+ASIDE = set("head nav footer aside menu dialog".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*)(?:$|[\s_-])", re.I
 )
@@ -42,7 +44,7 @@ NEVER_ASIDE = set("html body main article h1 h2 h3 h4 h5 h6".split())
 ONE_AT_A_TIME = set("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|select|textarea|button|object|canvas|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^<>\"']++|\"[^\"<]*\"|'[^'<]*')*+)[^>]*>|<[!?][^>]*>", re.I | re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -58,10 +60,18 @@ def blocks(html: str) -> list[tuple[str, str]]:
     names, parents, asides = [""], [0], [""]
     way, found = [0], []
     at, held = 0, []
-    for tag in _MARKUP.finditer(html):
+    unclosed = set()
+    while tag := _MARKUP.search(html, at):
         held.append(html[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
+        if name in HIDDEN:
+            if not tag[2] and not tag[0].endswith("/>") and name not in unclosed:
+                if end := re.compile(rf"</{name}\s*>", re.I).search(html, at):
+                    at = end.end()
+                else:
+                    unclosed.add(name)
+            continue
         if not name or name in INLINE:
             if name in ("br", "img"):
                 held.append(" ")

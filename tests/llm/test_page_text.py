@@ -40,6 +40,11 @@ def test_names_of_wrappers_and_headings_do_not_drop_the_article(spark):
     assert set(run(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]).values()) == {"Title\n\nText\n\nRelated work"}
 
 
+def test_only_what_is_hidden_goes_with_its_tag(spark):
+    page = '<article><svg class="icon"/><p>One</p><svg><text>no</text></svg><figure><figcaption>Caption</figcaption></figure><button>no</button><object><p>Two</p></article>'
+    assert run(spark, [("http://a.example/", page)]) == {0: "One\n\nCaption\n\nTwo"}
+
+
 def test_every_page_of_the_table(spark, sf01):
     """The pages mark their article, so a pattern can say what is in it."""
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
