@@ -14,6 +14,7 @@ frame that holds the article is where the text is taken from.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -136,7 +137,7 @@ def _clear_wrappers(names: list[str], parents: list[int], asides: list[str], fou
 
 
 def host_elements(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Per host and path: pages that have it, its occurrence vector's sum, and the characters of text below it."""
+    """Per host and path: pages that have it, its occurrence vector's sum, and the least and largest checksum of its own text on a page."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,26 +145,26 @@ def host_elements(pages: DataFrame, url_col: str = "url", html_col: str = "html"
             for host, page, html in zip(*(c.to_pylist() for c in batch.columns)):
                 seen: dict[str, list[int]] = {}
                 for path, text in blocks(html or ""):
+                    held = seen.setdefault(path, [0, None])
                     if text:
-                        while path:
-                            seen.setdefault(path, [0, 0])[1] += len(text)
-                            path = path.rpartition("/")[0]
+                        held[1] = zlib.crc32(text.encode("utf-8", "replace"), held[1] or 0)
                     else:
-                        seen.setdefault(path, [0, 0])[0] += 1
-                for path, (times, chars) in seen.items():
-                    held = found.setdefault((host, path), [0, 0, 0])
+                        held[0] += 1
+                for path, (times, text) in seen.items():
+                    held = found.setdefault((host, path), [0, 0, None, None])
                     held[0] += 1
                     held[1] ^= hash((page, times))
-                    held[2] += chars
+                    if text is not None:
+                        held[2:] = (text, text) if held[2] is None else (min(held[2], text), max(held[3], text))
             keys = list(found)
             yield pa.RecordBatch.from_pydict({
                 "host": pa.array([k[0] for k in keys], pa.string()), "path": pa.array([k[1] for k in keys], pa.string()),
-                **{name: pa.array([found[k][i] for k in keys], pa.int64()) for i, name in enumerate(("pages", "vector", "chars"))},
+                **{name: pa.array([found[k][i] for k in keys], pa.int64()) for i, name in enumerate(("pages", "vector", "least", "most"))},
             })
 
     row = pages.select(host_of(url_col).alias("host"), F.xxhash64(url_col, html_col).alias("page"), F.col(html_col).alias("html"))
-    parts = row.mapInArrow(count, "host string, path string, pages long, vector long, chars long")
-    return parts.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"))
+    parts = row.mapInArrow(count, "host string, path string, pages long, vector long, least long, most long")
+    return parts.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.min("least").alias("least"), F.max("most").alias("most"))
 
 
 def host_of(url_col: str):
@@ -175,12 +176,21 @@ def article_slots(elements: DataFrame) -> DataFrame:
 
     Frame parts have the occurrence vector of the host's most common root
     element. Of the sections among them that are no asides, an ``article`` or
-    ``main`` comes first, then the deepest that holds most of the text.
+    ``main`` comes first, then the deepest that holds all text of the host but
+    the site's header and what is the same on every page.
     """
-    name = F.element_at(F.split("path", "/"), -1)
-    roots = elements.where(F.size(F.split("path", "/")) == 2).groupBy("host").agg(F.max_by("vector", F.struct("pages", "chars")).alias("vector"), F.max("chars").alias("whole"))
-    frame = elements.join(roots, ["host", "vector"]).where(name.isin(*SECTIONS) & ~F.col("path").contains("!"))
-    order = F.struct(name.isin("article", "main"), F.col("chars") * 2 >= F.col("whole"), F.size(F.split("path", "/")), F.col("chars"), F.col("path"))
+    name, depth = F.element_at(F.split("path", "/"), -1), F.size(F.split("path", "/"))
+    roots = elements.where(depth == 2).groupBy("host").agg(F.max_by("vector", F.struct("pages", "path")).alias("vector"), F.max("pages").alias("whole"))
+    own = elements.where(F.col("least").isNotNull() & ~F.col("path").contains("!") & ~F.col("path").rlike("^(/html)?(/body)?/header(/|$)"))
+    varies = (F.col("whole") == 1) | (F.col("pages") < F.col("whole")) | (F.col("least") < F.col("most"))
+    # All paths between the first and the last in order begin with what these two have in common.
+    place = F.concat("path", F.lit("/"))
+    ends = own.join(roots.select("host", "whole"), "host").groupBy("host").agg(
+        F.coalesce(F.min(F.when(varies, place)), F.min(place)).alias("first"), F.coalesce(F.max(F.when(varies, place)), F.max(place)).alias("last")
+    )
+    frame = elements.join(roots, ["host", "vector"]).where(name.isin(*SECTIONS) & ~F.col("path").contains("!")).join(ends, "host", "left")
+    holds = F.coalesce(F.col("first").startswith(place) & F.col("last").startswith(place), F.lit(False))
+    order = F.struct(name.isin("article", "main"), holds, F.when(holds, depth).otherwise(-depth), F.col("path"))
     return frame.groupBy("host").agg(F.max_by("path", order).alias("slot"))
 
 

@@ -45,6 +45,12 @@ def test_only_what_is_hidden_goes_with_its_tag(spark):
     assert run(spark, [("http://a.example/", page)]) == {0: "One\n\nCaption\n\nTwo"}
 
 
+def test_title_and_lead_beside_the_body_stay(spark):
+    page = '<body><header>Site</header><div class="post"><h1>Title {0}</h1><p>Lead {0}</p><div class="body"><p>{1}</p></div></div></body>'
+    pages = [("http://a.example/", page.format(i, f"text {i} " * 50)) for i in range(4)] + [("http://b.example/", page.format(4, "text 4 " * 50))]
+    assert run(spark, pages) == {i: f"Title {i}\n\nLead {i}\n\n{(f'text {i} ' * 50).strip()}" for i in range(5)}
+
+
 def test_every_page_of_the_table(spark, sf01):
     """The pages mark their article, so a pattern can say what is in it."""
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
