@@ -197,15 +197,17 @@ def article_slots(elements: DataFrame) -> DataFrame:
 def main_text(html: str, slot: str | None) -> str:
     """The article's blocks joined by empty lines.
 
-    They are taken from the host's slot; on a page without it, from its own
-    ``article`` or ``main``; else from everything that is no aside.
+    They are taken from the host's slot; on a page without it, or with a
+    ``main`` or else ``article`` elements of its own further inside, from
+    these; else from everything that is no aside.
     """
-    found = list(blocks(html))
+    found = blocks(html)
     paths = {path for path, text in found if not text}
-    if slot not in paths:
-        slot = next((p for p in sorted(paths, key=len) if "!" not in p and p.endswith(("/article", "/main"))), "")
-    inside = lambda path: (path == slot or path.startswith(f"{slot}/")) and "!" not in path
-    return "\n\n".join(text for path, text in found if text and inside(path))
+    within = lambda path, top: path == top or path.startswith(f"{top}/")
+    own = next((o for kind in ("/main", "/article") if (o := [p for p in paths if p.endswith(kind) and "!" not in p])), [])
+    wider = own and not slot.endswith(("/article", "/main")) and all(within(p, slot) for p in own) if slot else True
+    slots = [slot] if slot in paths and not wider else own or [""]
+    return "\n\n".join(text for path, text in found if text and "!" not in path and any(within(path, s) for s in slots))
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:

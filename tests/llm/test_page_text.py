@@ -51,6 +51,13 @@ def test_title_and_lead_beside_the_body_stay(spark):
     assert run(spark, pages) == {i: f"Title {i}\n\nLead {i}\n\n{(f'text {i} ' * 50).strip()}" for i in range(5)}
 
 
+def test_one_page_of_another_layout_does_not_widen_the_others(spark):
+    page = "<body><div>Site name</div><p>Welcome</p>{}</body>"
+    bodies = [*(f"<article><p>Text {i}</p></article>" for i in range(3)), "<article>A</article><article>B</article>", "<p>No article</p>"]
+    got = run(spark, [("http://a.example/", page.format(b)) for b in bodies])
+    assert got == {0: "Text 0", 1: "Text 1", 2: "Text 2", 3: "A\n\nB", 4: "Site name\n\nWelcome\n\nNo article"}
+
+
 def test_every_page_of_the_table(spark, sf01):
     """The pages mark their article, so a pattern can say what is in it."""
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
