@@ -1,14 +1,17 @@
-"""Score texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Score texts with an interpolated modified Kneser-Ney model of word sequences.
 
 All counts are made in Spark over all training texts. Words become 64-bit
-hashes and are numbered in the order of their hashes; a pair of words is then
-one number. Tasks send sorted arrays of distinct words and pairs, with their
-counts, to shards by ranges of the hash; a shard merges what it gets into
-sorted arrays in files of the shared checkpoint folder. Workers that score
-texts memory-map these files and look up the distinct words and pairs of many
-texts at once, so the model takes disk, not memory, however large it grows.
+hashes and are numbered in the order of their hashes. A longer sequence is one
+number as well: that of the sequence without its last word, and that of the
+last word; in their order these are numbered again. Tasks send sorted arrays of
+distinct sequences, with their counts, to shards by ranges; a shard merges what
+it gets into sorted arrays in files of the shared checkpoint folder. Workers
+that score texts memory-map these files and look up the distinct sequences of
+many texts at once, so the model takes disk, not memory, however large it grows.
 
 A text is its words and one end mark, which also stands before the first word.
+Sequences that begin there keep their counts; other sequences shorter than the
+model's order count the different words that they follow.
 """
 
 from __future__ import annotations
@@ -32,11 +35,25 @@ SHARD_BYTES = 32 << 20
 #: A task merges its counts whenever it holds so many words.
 MERGED_WORDS = 4 << 20
 END = np.uint64(1)
+#: Words of the longest sequences that are counted.
+ORDER = 3
+HALF, LOWER = np.uint64(32), np.uint64(0xFFFFFFFF)
 PARTS = "shard int, ids binary, counts binary, name string, n long, total long, few array<long>"
 
 
+class Level(NamedTuple):
+    """Sequences of one length. Each has its context's number in the upper half of its key, its last word's in the lower."""
+
+    contexts: np.ndarray  # number of the first context of each shard, and of all
+    first: np.ndarray  # number of the first sequence of each shard, and of all
+    keys: list[str]
+    counts: list[str]
+    rest: list[str]  # for each context: how often a word follows, and how many words do so once, twice and more often
+    discounts: np.ndarray
+
+
 class Model(NamedTuple):
-    """File names and totals of a trained model; the vocabulary may have up to 2**32 words."""
+    """File names and totals of a trained model; each length but the last may have up to 2**32 sequences."""
 
     folder: str
     shards: int
@@ -44,11 +61,8 @@ class Model(NamedTuple):
     counts: list[str]  # of each word in training
     first: np.ndarray  # number of the first word of each shard, and of all words
     tokens: int
-    pairs: list[str]  # sorted pairs: number of the left word in its upper half, of the right one in the lower
-    pair_counts: list[str]
-    rest: list[str]  # for each word: how often a word follows, and how many words do so once, twice and more often
+    levels: list[Level]  # from pairs of words on
     alone: list[str]  # for each word: how many different words it follows
-    pair_discounts: np.ndarray
     alone_discounts: np.ndarray
     kinds: int  # distinct pairs
     spread: float  # the share of probability that words by themselves leave to be spread evenly
@@ -170,17 +184,140 @@ def _hash_bounds(shards: int) -> np.ndarray:
     return np.arange(shards, dtype=np.uint64) * np.uint64(2**64 // shards if shards > 1 else 0)
 
 
-def _pairs(model: Model, texts: pa.Array) -> np.ndarray:
-    tokens, first = _tokens(texts)
+def _save_counts(folder: str, counts: np.ndarray) -> str:
+    """Save counts in a byte each; those that do not fit follow with their places."""
+    large = np.flatnonzero(counts > 254)
+    return ":".join(save(folder, a) for a in (np.minimum(counts, 255).astype(np.uint8), large.astype(np.uint64), counts[large].astype(np.uint64)))
+
+
+def _load_counts(folder: str, name: str, at: np.ndarray) -> np.ndarray:
+    small, places, large = (load(folder, n) for n in name.split(":"))
+    out = small[at].astype(np.float64)
+    over = out == 255
+    out[over] = large[np.searchsorted(places, at[over].astype(np.uint64))]
+    return out
+
+
+def _found(model: Model, level: Level, keys: np.ndarray) -> np.ndarray:
+    """The numbers of sorted distinct sequences; -1 for unknown ones."""
+    out = np.full(len(keys), -1, dtype=np.int64)
+    cuts = np.searchsorted(keys >> HALF, level.contexts.astype(np.uint64))
+    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b > a and level.keys[shard]:
+            known = load(model.folder, level.keys[shard])
+            at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
+            out[a:b] = np.where(known[at] == keys[a:b], at + level.first[shard], -1)
+    return out
+
+
+def _placed(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Where each text begins, the number of each word, and by length those of its contexts (one more) and sequences."""
+    tokens, begin = _tokens(texts)
     distinct, which = np.unique(np.append(tokens, END), return_inverse=True)
-    numbers = _numbers(model, distinct)[which].astype(np.uint64)
-    right, left = numbers[:-1], np.roll(numbers[:-1], 1)
-    left[first[:-1]] = numbers[-1]
-    return left << np.uint64(32) | right
+    numbers = _numbers(model, distinct)[which]
+    words, before = numbers[:-1], np.roll(numbers[:-1], 1)
+    before[begin[:-1]] = numbers[-1]
+    contexts, sequences = [before], []
+    for level in model.levels:
+        both = (contexts[-1] >= 0) & (words >= 0)
+        keys, where = np.unique(contexts[-1][both].astype(np.uint64) << HALF | words[both].astype(np.uint64), return_inverse=True)
+        at = np.full(len(words), -1, dtype=np.int64)
+        at[both] = _found(model, level, keys)[where]
+        sequences.append(at)
+        before = np.roll(at, 1)
+        before[begin[:-1]] = -1
+        contexts.append(before)
+    return begin, words, contexts, sequences
+
+
+def _next_keys(model: Model, texts: pa.Array) -> np.ndarray:
+    """The sequences of training texts that are one word longer than the model's."""
+    _, words, contexts, _ = _placed(model, texts)
+    full = contexts[-1] >= 0
+    return contexts[-1][full].astype(np.uint64) << HALF | words[full].astype(np.uint64)
+
+
+def _tails(model: Model, depth: int, numbers: np.ndarray) -> np.ndarray:
+    """For ascending numbers of sequences of a level: the number of each without its first word."""
+    level, keys = model.levels[depth], np.zeros(len(numbers), dtype=np.uint64)
+    cuts = np.searchsorted(numbers, level.first)
+    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b > a:
+            keys[a:b] = load(model.folder, level.keys[shard])[numbers[a:b] - level.first[shard]]
+    if not depth:
+        return keys & LOWER
+    distinct, where = np.unique(_tails(model, depth - 1, (keys >> HALF).astype(np.int64)) << HALF | keys & LOWER, return_inverse=True)
+    return _found(model, model.levels[depth - 1], distinct)[where].astype(np.uint64)
+
+
+def _summed(folder: str, contexts: np.ndarray, shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    """Save the final counts of a shard's sequences, and their sums by context."""
+    left, n = (keys >> HALF).astype(np.int64) - contexts[shard], int(contexts[shard + 1] - contexts[shard])
+    sums = np.concatenate([np.bincount(left, weights=w, minlength=n) for w in (counts, counts == 1, counts == 2, counts > 2)])
+    return _part(shard, name=f"{_save_counts(folder, counts)} {_save_counts(folder, sums)}", n=len(keys), few=tuple(_few(counts).tolist()))
+
+
+def _with_counts(level: Level, rows: list) -> Level:
+    names = {r["shard"]: r["name"].split()[-2:] for r in rows}
+    counts, rest = zip(*(names.get(s, ["", ""]) for s in range(len(level.keys))))
+    return level._replace(counts=list(counts), rest=list(rest), discounts=_discounts(sum((np.array(r["few"]) for r in rows if r["few"]), np.zeros(4))))
+
+
+def _add_level(model: Model, texts: DataFrame, last: bool) -> Model:
+    """Count sequences that are one word longer, and with them how many words the shorter ones follow."""
+    spark, folder, shards, depth = texts.sparkSession, model.folder, model.shards, len(model.levels)
+    below = model.levels[-1] if depth else None
+    total = int((below or model).first[-1])
+    if total >= 1 << 32:
+        raise ValueError(f"{total} sequences of {depth + 1} words are too many to be numbered; train with a lower order")
+    contexts = np.arange(shards + 1) * total // shards if depth else model.first
+    bounds = below.contexts[:-1].astype(np.uint64) << HALF if depth else model.first[:-1].astype(np.uint64)
+    shared = spark.sparkContext.broadcast(model)
+
+    def save_keys(shard: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        part = _summed(folder, contexts, shard, keys, counts) if last else _part(shard, name=f"{_save_counts(folder, counts)} -", n=len(keys))
+        yield _batch([part | {"name": f"{save(folder, keys)} {part['name']}"}])
+        tails = keys & LOWER
+        if depth:
+            tails |= _tails(shared.value, depth - 1, (keys >> HALF).astype(np.int64)) << HALF
+        yield from _sent(*np.unique(tails, return_counts=True), bounds)
+
+    out = written(_by_shard(_counted(texts, lambda t: _next_keys(shared.value, t), contexts[:-1].astype(np.uint64) << HALF), save_keys))
+    rows = out.where("name is not null").select("shard", "name", "n", "few").collect()
+    found = {r["shard"]: r for r in rows}
+    keys = [found[s]["name"].split()[0] if s in found else "" for s in range(shards)]
+    first = np.cumsum([0, *(found[s]["n"] if s in found else 0 for s in range(shards))])
+    level = _with_counts(Level(contexts, first, keys, [], [], np.zeros(4)), rows)
+
+    def save_lefts(shard: int, tails: np.ndarray, lefts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if depth:
+            if below.keys[shard]:
+                known = load(folder, below.keys[shard])
+                counts = _load_counts(folder, below.counts[shard], np.arange(len(known))).astype(np.int64)
+                counts[np.searchsorted(known, tails)] = lefts
+                yield _batch([_summed(folder, below.contexts, shard, known, counts)])
+        else:
+            dense = np.zeros(int(model.first[shard + 1] - model.first[shard]), dtype=np.uint32)
+            dense[tails.astype(np.int64) - model.first[shard]] = lefts
+            yield _batch([_part(shard, name=save(folder, dense), few=tuple(_few(lefts).tolist()))])
+
+    # Shards whose sequences all begin a text get no counts from longer ones, but have sums to save.
+    every = spark.createDataFrame([tuple(_part(s).values()) for s in range(shards)], PARTS) if depth else out.limit(0)
+    rows = _by_shard(out.where("name is null").union(every), save_lefts).collect()
+    if depth:
+        return model._replace(levels=[*model.levels[:-1], _with_counts(below, rows), level])
+    alone, few, kinds = {r["shard"]: r["name"] for r in rows}, sum(np.array(r["few"]) for r in rows), int(first[-1])
+    off = _discounts(few)
+    return model._replace(
+        levels=[level], alone=[alone.get(s, "") for s in range(shards)], alone_discounts=off, kinds=kinds,
+        spread=float(off[1] * few[0] + off[2] * few[1] + off[3] * (total - few[0] - few[1])) / kinds,
+    )
 
 
-def train(texts: DataFrame) -> Model:
-    """Count words and pairs of the column ``text`` over all rows. A null text is an empty one."""
+def train(texts: DataFrame, order: int = ORDER) -> Model:
+    """Count sequences of up to ``order`` words, two at least, of the column ``text`` over all rows. A null text is an empty one."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 << max(0, int(size // SHARD_BYTES)).bit_length()
@@ -192,90 +329,46 @@ def train(texts: DataFrame) -> Model:
     found = {r["shard"]: r for r in _by_shard(_counted(texts, lambda t: _tokens(t)[0], _hash_bounds(shards)), save_words).collect()}
     names = [found[s]["name"].split() if s in found else ["", ""] for s in range(shards)]
     first = np.cumsum([0, *(found[s]["n"] if s in found else 0 for s in range(shards))])
-    model = Model(
-        folder, shards, [n[0] for n in names], [n[1] for n in names], first, sum(r["total"] for r in found.values()), [""] * shards, [""] * shards, [""] * shards, [""] * shards,
-        _discounts(np.zeros(4)), _discounts(np.zeros(4)), 0, 1.0,
-    )
-    if not found:
-        return model
-    words = spark.sparkContext.broadcast(model)
-    bounds = first[:-1].astype(np.uint64)
-
-    def save_pairs(shard: int, pairs: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        n = int(first[shard + 1] - first[shard])
-        left = (pairs >> np.uint64(32)).astype(np.int64) - first[shard]
-        sums = np.stack([np.bincount(left, weights=w, minlength=n) for w in (counts, counts == 1, counts == 2, counts > 2)]).astype(np.float32)
-        name = " ".join([save(folder, pairs), save(folder, counts.astype(np.uint32)), save(folder, sums.ravel())])
-        yield _batch([_part(shard, name=name, n=len(pairs), few=tuple(_few(counts).tolist()))])
-        yield from _sent(*np.unique(pairs & np.uint64(0xFFFFFFFF), return_counts=True), bounds)
-
-    out = written(_by_shard(_counted(texts, lambda t: _pairs(words.value, t), bounds << np.uint64(32)), save_pairs))
-    pairs = {r["shard"]: r for r in out.where("name is not null").select("shard", "name", "n", "few").collect()}
-
-    def save_alone(shard: int, words: np.ndarray, lefts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        dense = np.zeros(int(first[shard + 1] - first[shard]), dtype=np.uint32)
-        dense[words.astype(np.int64) - first[shard]] = lefts
-        yield _batch([_part(shard, name=save(folder, dense), few=tuple(_few(lefts).tolist()))])
-
-    alone = {r["shard"]: r for r in _by_shard(out.where("name is null"), save_alone).collect()}
-    names = [pairs[s]["name"].split() if s in pairs else ["", "", ""] for s in range(shards)]
-    few = sum(np.array(r["few"]) for r in alone.values())
-    off, kinds = _discounts(few), sum(r["n"] for r in pairs.values())
-    return model._replace(
-        pairs=[n[0] for n in names], pair_counts=[n[1] for n in names], rest=[n[2] for n in names], alone=[alone[s]["name"] if s in alone else "" for s in range(shards)],
-        pair_discounts=_discounts(sum(np.array(r["few"]) for r in pairs.values())), alone_discounts=off, kinds=kinds,
-        spread=float(off[1] * few[0] + off[2] * few[1] + off[3] * (first[-1] - few[0] - few[1])) / kinds,
-    )
+    model = Model(folder, shards, [n[0] for n in names], [n[1] for n in names], first, sum(r["total"] for r in found.values()), [], [""] * shards, _discounts(np.zeros(4)), 0, 1.0)
+    for length in range(2, order + 1) if found else ():
+        model = _add_level(model, texts, length == order)
+    return model
 
 
-def _pair_counts(model: Model, pairs: np.ndarray) -> np.ndarray:
-    """Training counts of sorted distinct pairs of known words."""
-    out = np.zeros(len(pairs), dtype=np.float64)
-    cuts = np.searchsorted(pairs, model.first.astype(np.uint64) << np.uint64(32))
-    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if b > a and model.pairs[shard]:
-            known = load(model.folder, model.pairs[shard])
-            at = np.minimum(np.searchsorted(known, pairs[a:b]), len(known) - 1)
-            out[a:b] = np.where(known[at] == pairs[a:b], load(model.folder, model.pair_counts[shard])[at], 0)
+def _each(numbers: np.ndarray, values_of) -> np.ndarray:
+    """What ``values_of`` gives for ascending distinct numbers, for each number; 0 for unknown ones."""
+    known = numbers >= 0
+    distinct, where = np.unique(numbers[known], return_inverse=True)
+    values = values_of(distinct)
+    out = np.zeros((*values.shape[:-1], len(numbers)))
+    out[..., known] = values[..., where]
     return out
 
 
-def _followed(model: Model, numbers: np.ndarray) -> np.ndarray:
-    """For ascending word numbers: how often a word follows, and how many words do so once, twice and more often."""
-    out = np.zeros((4, len(numbers)), dtype=np.float64)
-    cuts = np.searchsorted(numbers, model.first)
+def _counts_of(model: Model, first: np.ndarray, names: list[str], numbers: np.ndarray, rows: int = 1) -> np.ndarray:
+    """Counts of ascending numbers from files that have ``rows`` of them for each number."""
+    out = np.zeros((rows, len(numbers)))
+    cuts = np.searchsorted(numbers, first)
     for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if b > a and model.rest[shard]:
-            out[:, a:b] = load(model.folder, model.rest[shard]).reshape(4, -1)[:, numbers[a:b] - model.first[shard]]
+        if b > a and names[shard]:
+            out[:, a:b] = _load_counts(model.folder, names[shard], np.arange(rows)[:, None] * (first[shard + 1] - first[shard]) + numbers[a:b] - first[shard])
     return out
 
 
 def _scored(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
     """For each text: tokens, known tokens, and log10 probability with add-one words and with the model."""
-    tokens, begin = _tokens(texts)
-    distinct, which = np.unique(np.append(tokens, END), return_inverse=True)
-    numbers = _numbers(model, distinct)
-    known = numbers >= 0
-    counts, lefts, followed = np.zeros(len(distinct)), np.zeros(len(distinct)), np.zeros((4, len(distinct)))
-    counts[known] = _taken(model, model.counts, numbers[known])
-    lefts[known] = _taken(model, model.alone, numbers[known])
-    followed[:, known] = _followed(model, numbers[known])
+    begin, words, contexts, sequences = _placed(model, texts)
+    counts, lefts = (_each(words, lambda n: _taken(model, names, n)) for names in (model.counts, model.alone))
     size = float(model.first[-1] + 1)
     base = np.log10((counts + 1) / (model.tokens + size))
-    alone = np.maximum(lefts - model.alone_discounts[np.minimum(lefts, 3).astype(np.int64)], 0) / max(model.kinds, 1) + model.spread / size
-    right, left = which[:-1], np.roll(which[:-1], 1)
-    left[begin[:-1]] = which[-1]
-    both = known[left] & known[right]
-    keys = numbers[left[both]].astype(np.uint64) << np.uint64(32) | numbers[right[both]].astype(np.uint64)
-    keys, where = np.unique(keys, return_inverse=True)
-    times = np.zeros(len(right))
-    times[both] = _pair_counts(model, keys)[where]
-    total = followed[0]
-    rest = np.where(total > 0, model.pair_discounts[1:] @ followed[1:] / np.maximum(total, 1), 1.0)
-    seen = np.maximum(times - model.pair_discounts[np.minimum(times, 3).astype(np.int64)], 0) / np.maximum(total[left], 1)
-    score = np.log10(seen + rest[left] * alone[right])
+    chance = np.maximum(lefts - model.alone_discounts[np.minimum(lefts, 3).astype(np.int64)], 0) / max(model.kinds, 1) + model.spread / size
+    for level, context, sequence in zip(model.levels, contexts, sequences):
+        times = _each(sequence, lambda n: _counts_of(model, level.first, level.counts, n))[0]
+        total, *few = _each(context, lambda n: _counts_of(model, level.contexts, level.rest, n, 4))
+        rest = np.where(total > 0, level.discounts[1:] @ np.stack(few) / np.maximum(total, 1), 1.0)
+        chance = np.maximum(times - level.discounts[np.minimum(times, 3).astype(np.int64)], 0) / np.maximum(total, 1) + rest * chance
     add = lambda values: np.add.reduceat(values, begin[:-1])
-    return np.diff(begin), add((counts[right] > 0).astype(np.int64)), add(base[right]), add(score)
+    return np.diff(begin), add((counts > 0).astype(np.int64)), add(base), add(np.log10(chance))
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from sitestream.llm import kneser_ney
 
@@ -13,38 +14,56 @@ def tokens(text):
     return [w for w in words.split(" ") if w] + ["</s>"]
 
 
-def by_hand(train, text):
-    """Log10 probabilities of a text from plain dictionaries of counts."""
-    words, pairs = Counter(), Counter()
+def by_hand(train, order):
+    """A function that gives the log10 probabilities of a text from plain dictionaries of counts."""
+    words, grams = Counter(), {k: Counter() for k in range(2, order + 1)}
+    ending_at = lambda seq, i, k: tuple(seq[i - k + 1 : i + 1])
     for t in train:
         words.update(tokens(t))
-        pairs.update(zip(["</s>", *tokens(t)], tokens(t)))
-    lefts = Counter(b for _, b in pairs)
-    n = lambda counts: [sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)]
-    d, e = kneser_ney._discounts(np.array(n(pairs))), kneser_ney._discounts(np.array(n(lefts)))
-    size, spread = len(words) + 1, sum(e[min(c, 3)] for c in lefts.values()) / len(pairs)
-    base = score = 0.0
-    for a, b in zip(["</s>", *tokens(text)], tokens(text)):
-        base += math.log10((words[b] + 1) / (sum(words.values()) + size))
-        alone = max(lefts[b] - e[min(lefts[b], 3)], 0) / len(pairs) + spread / size
-        after = {y: c for (x, y), c in pairs.items() if x == a}
-        total = sum(after.values())
-        if total:
-            c = after.get(b, 0)
-            alone = max(c - d[min(c, 3)], 0) / total + sum(d[min(c, 3)] for c in after.values()) / total * alone
-        score += math.log10(alone)
-    return len(tokens(text)), sum(words[t] > 0 for t in tokens(text)), base, score
-
-
-def test_equals_counting_by_hand(make_docs, odd_texts, monkeypatch):
+        seq = ["</s>", *tokens(t)]
+        for k in grams:
+            grams[k].update(ending_at(seq, i, k) for i in range(k - 1, len(seq)))
+    lefts = {k: Counter(g[1:] for g in grams[k + 1]) for k in range(1, order)}
+    kinds = len(grams[2])
+    for k in range(2, order):
+        grams[k] = Counter({g: lefts[k][g] or c for g, c in grams[k].items()})
+    off = lambda counts: kneser_ney._discounts(np.array([sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)]))
+    e, d = off(lefts[1]), {k: off(grams[k]) for k in grams}
+    after = {k: {} for k in grams}
+    for k in grams:
+        for g, c in grams[k].items():
+            after[k].setdefault(g[:-1], []).append(c)
+    size, spread = len(words) + 1, sum(e[min(c, 3)] for c in lefts[1].values()) / kinds
+
+    def score(text):
+        base = score = 0.0
+        seq = ["</s>", *tokens(text)]
+        for i in range(1, len(seq)):
+            base += math.log10((words[seq[i]] + 1) / (sum(words.values()) + size))
+            n = lefts[1][(seq[i],)]
+            chance = max(n - e[min(n, 3)], 0) / kinds + spread / size
+            for k in range(2, min(order, i + 1) + 1):
+                gram = ending_at(seq, i, k)
+                if follow := after[k].get(gram[:-1]):
+                    c = grams[k][gram]
+                    chance = max(c - d[k][min(c, 3)], 0) / sum(follow) + sum(d[k][min(c, 3)] for c in follow) / sum(follow) * chance
+            score += math.log10(chance)
+        return len(seq) - 1, sum(words[t] > 0 for t in seq[1:]), base, score
+
+    return score
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_equals_counting_by_hand(make_docs, odd_texts, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "SHARD_BYTES", 4000)
     train = [*odd_texts[:40], "the cat sat on the mat", "a cat sat on a mat", "the cat ran"]
-    model = kneser_ney.train(make_docs(train).select("text"))
+    model = kneser_ney.train(make_docs(train).select("text"), order)
+    expected = by_hand(train, order)
     assert model.shards > 1
     texts = ["the cat sat on the rug", "unknown words only", None, "", "THE\ncat", *odd_texts[5:20]]
     got = {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in kneser_ney.score(make_docs(texts), model).collect()}
     for i, text in enumerate(texts):
-        assert np.allclose(got[i], by_hand(train, text), rtol=1e-5), text
+        assert np.allclose(got[i], expected(text), rtol=1e-5), text
 
 
 def test_nothing_to_learn_from(make_docs):
