@@ -72,14 +72,14 @@ def lists(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), values)
 
 
-def sum_arrays(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
-    """Add up the int64 arrays in the binary column ``counts`` by key, one running sum a key and task."""
+def sum_arrays(df: DataFrame, keys: list[str], partitions: int | None = None, kind: type = np.int64) -> DataFrame:
+    """Add up the arrays of ``kind`` in the binary column ``counts`` by key, one running sum a key and task."""
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple, np.ndarray] = {}
         for batch in batches:
             for *key, counts in zip(*(batch.column(k).to_pylist() for k in [*keys, "counts"])):
-                found = np.frombuffer(counts, dtype=np.int64)
+                found = np.frombuffer(counts, dtype=kind)
                 held = sums.get(tuple(key))
                 sums[tuple(key)] = found.copy() if held is None else np.add(held, found, out=held)
         for key, counts in sums.items():
