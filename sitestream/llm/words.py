@@ -5,9 +5,9 @@ themselves, only their identity. These helpers cut a whole Arrow column into
 words with a few numpy passes and give each word a 64-bit hash, so a task
 spends nanoseconds a byte and no Python object a word.
 
-Letters A-Z count as a-z. All separators are ASCII bytes, so multi-byte
-characters never break. Two different words share a hash with a chance of
-about 2**-64.
+Letters A-Z count as a-z unless told otherwise. All separators are ASCII
+bytes, so multi-byte characters never break. Two different words share a hash
+with a chance of about 2**-64.
 """
 
 from __future__ import annotations
@@ -46,11 +46,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def _byte_codes(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte: whether it belongs to a word, and its 64-bit code, the same for both cases of a letter."""
+def _byte_codes(separators: bytes, any_case: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte: whether it belongs to a word, and its 64-bit code, which with ``any_case`` both cases of a letter share."""
     inside = np.ones(256, dtype=bool)
     inside[list(separators)] = False
-    lowered = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
+    every = bytes(range(256))
+    lowered = np.frombuffer(every.lower() if any_case else every, dtype=np.uint8)
     codes = mix(lowered.astype(np.uint64) + np.uint64(1) << np.uint64(7))
     return inside, codes
 
@@ -83,12 +84,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[starts[0] : starts[-1]], starts - starts[0]
 
 
-def hash_words(texts: pa.Array, separators: bytes) -> Words:
+def hash_words(texts: pa.Array, separators: bytes, any_case: bool = True) -> Words:
     """The words of each text: longest runs of bytes that are not separators."""
     data, bounds = text_bytes(texts)
     if not len(data):
         return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64))
-    inside, codes = _byte_codes(separators)
+    inside, codes = _byte_codes(separators, any_case)
     word = inside[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
