@@ -31,9 +31,16 @@ def decode_body(value: Column | str) -> Column:
 
 
 def is_one_value(text: Column | str) -> Column:
-    """True when the text is one JSON value with nothing behind it; null when it is not JSON."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2
+    """True when the text is one JSON value with nothing behind it; null when it is not JSON.
+
+    The text is read as the first element of an array. Text that itself ends
+    that array early gives the same length with and without another element
+    behind it, so both are asked for; only text with a bracket can do that.
+    """
+    col = F.ltrim(F.col(text) if isinstance(text, str) else text, F.lit("\ufeff"))
+    with_another = F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return with_another & (~F.contains(col, F.lit("]")) | alone)
 
 
 def parse_body(body: Column | str) -> Column:
@@ -44,8 +51,7 @@ def parse_body(body: Column | str) -> Column:
     text behind it is told by its length as an array and counts as malformed.
     """
     col = F.col(body) if isinstance(body, str) else body
-    alone = is_one_value(F.ltrim(col, F.lit("\ufeff")))
-    return F.from_json(F.when(alone | (F.btrim(col, F.lit(" \t\r\n")) == ""), col).when(col.isNotNull(), F.lit("!")), PARSE_SCHEMA, JSON_OPTIONS)
+    return F.from_json(F.when(is_one_value(col) | (F.btrim(col, F.lit(" \t\r\n")) == ""), col).when(col.isNotNull(), F.lit("!")), PARSE_SCHEMA, JSON_OPTIONS)
 
 
 def is_empty_body(parsed: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitestream.functions.kinds import event_kind, own_id
-from sitestream.functions.parsing import decode_body, parse_body
+from sitestream.functions.parsing import decode_body, is_one_value, parse_body
 from sitestream.operators.ingest import clean_topic, parse_records, reject_reason, with_event_time
 from sitestream.schema import FIELD_NAMES, RECORD_KEY, TYPED_FIELDS
 from sitestream.functions.times import utc_date
@@ -120,10 +120,11 @@ def id_collisions(topic: DataFrame) -> DataFrame:
 
 def schema_drift_keys(topic: DataFrame) -> DataFrame:
     """Top-level keys outside the fixed schema, with how many records carry each."""
+    body = decode_body("value")
     recs = topic.select(
         *RECORD_KEY,
         F.col("timestamp"),
-        F.array_distinct(F.json_object_keys(decode_body("value"))).alias("keys"),
+        F.array_distinct(F.json_object_keys(F.when(is_one_value(body), body))).alias("keys"),
     ).where(F.col("keys").isNotNull())
     known = F.array(*[F.lit(n) for n in FIELD_NAMES])
     foreign = recs.select(*RECORD_KEY, "timestamp", F.explode(F.array_except("keys", known)).alias("key_name"))
@@ -142,7 +143,7 @@ def field_type_violations(topic: DataFrame) -> DataFrame:
     """Per typed field, distinct records whose present value had the wrong JSON type."""
     body = decode_body("value")
     typed = parse_body(body)
-    raw = F.from_json(body, _RAW_TYPED, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    raw = F.from_json(F.when(is_one_value(body), body), _RAW_TYPED, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     recs = topic.select(*RECORD_KEY, F.struct(typed.alias("t"), raw.alias("r")).alias("p"))
     recs = recs.select(*RECORD_KEY, F.inline(F.array("p")))
     wrong = [
