@@ -24,11 +24,17 @@ def backfill_dates(spark: SparkSession, table: str, replay: DataFrame, first: st
 
     ``replay`` holds landed rows (for example ``land_topic`` of a topic replay);
     its rows outside the range are not written. Dates of the range without a
-    replayed row end up empty. ``target`` is a new folder for the files.
+    replayed row end up empty. ``target`` is a new folder for the files. A
+    table still read through a stream's commit log is written as a whole the
+    first time.
     """
-    in_range = replay.where(F.col("date").between(first, last)).select(*LANDED_COLUMNS)
-    in_range.write.partitionBy("date").parquet(target)
-    switch_dates(spark, table, target, first, last)
+    inside = F.col("date").between(first, last)
+    rows = replay.where(inside).select(*LANDED_COLUMNS)
+    follows_stream = not table_dates(spark, table)
+    if follows_stream:
+        rows = rows.unionByName(spark.table(table).where(~inside).select(*LANDED_COLUMNS))
+    rows.write.partitionBy("date").parquet(target)
+    switch_dates(spark, table, target, *(() if follows_stream else (first, last)))
     return spark.table(table)
 
 
@@ -46,7 +52,8 @@ def merge_distinct(spark: SparkSession, table: str, fresh: DataFrame, target: st
     if not whole:
         present = present.where(F.col("date").isin(_dates(fresh)))
     copies = present.withColumn("present", F.lit(1)).unionByName(fresh.withColumn("present", F.lit(0)))
-    changed = _dates(copies.groupBy(*LANDED_COLUMNS).agg(F.sum("present").alias("n")).where(F.col("n") != 1))
+    digest = F.xxhash64(*LANDED_COLUMNS), F.xxhash64(F.lit(1), *LANDED_COLUMNS)  # 128 bits tell rows apart, and move faster than 22 columns
+    changed = _dates(copies.groupBy("date", *digest).agg(F.sum("present").alias("n")).where(F.col("n") != 1))
     follows_stream = not table_dates(spark, table)
     if not changed and not follows_stream:
         return spark.table(table)

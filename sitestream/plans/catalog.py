@@ -17,16 +17,16 @@ from sitestream.schema import landed_ddl
 from sitestream.sources.tables import read_landed
 
 
-def _quote(ident: str) -> str:
+def quote(ident: str) -> str:
     return "`" + ident.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def qualified(database: str, table: str) -> str:
-    return f"{_quote(database)}.{_quote(table)}"
+    return f"{quote(database)}.{quote(table)}"
 
 
 def declare_events_table(
@@ -36,17 +36,17 @@ def declare_events_table(
 
     An existing table keeps its definition and location.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
     name = qualified(database, table)
     if hive:
         spark.sql(
             f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({landed_ddl().replace(', `date` STRING', '')}) "
-            f"PARTITIONED BY (`date` STRING) STORED AS PARQUET LOCATION {_literal(path)}"
+            f"PARTITIONED BY (`date` STRING) STORED AS PARQUET LOCATION {literal(path)}"
         )
     else:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({landed_ddl()}) USING parquet "
-            f"PARTITIONED BY (`date`) LOCATION {_literal(path)}"
+            f"PARTITIONED BY (`date`) LOCATION {literal(path)}"
         )
     return name
 
@@ -67,7 +67,7 @@ def point_dates(spark: SparkSession, name: str, folder: str, dates: Iterable[str
     """Make readers of a table see the given dates as a folder has them; other dates stay."""
     known = table_dates(spark, name)
     for date in sorted(dates):
-        part, place = f"PARTITION (`date` = {_literal(date)})", _literal(f"{folder}/date={date}")
+        part, place = f"PARTITION (`date` = {literal(date)})", literal(f"{folder}/date={date}")
         if date in known:
             spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {place}")
         else:
@@ -88,10 +88,10 @@ def switch_dates(spark: SparkSession, name: str, folder: str, first: str | None
     point_dates(spark, name, folder, written)
     for date in sorted(known - written):
         if (first is None or date >= first) and (last is None or date <= last):
-            spark.sql(f"ALTER TABLE {name} DROP PARTITION (`date` = {_literal(date)})")
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION (`date` = {literal(date)})")
     if first is None and last is None:
         # A table over a stream's output ignores its partitions until this step.
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
     spark.catalog.refreshTable(name)
 
 

@@ -10,11 +10,21 @@ from sitestream.schema import COMMITS_SCHEMA, DROPS_SCHEMA, LANDED_SCHEMA
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path, in any store that Spark reads, is one file and not a folder."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store, target = _in_store(spark, path)
     return store.exists(target) and store.getFileStatus(target).isFile()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path, in any store that Spark reads."""
+    store, target = _in_store(spark, path)
+    return store.exists(target)
+
+
+def _in_store(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:

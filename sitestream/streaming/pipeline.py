@@ -14,10 +14,11 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sitestream.operators.ingest import clean_topic, landed_rows
 from sitestream.plans.catalog import declare_events_table, refresh_events_table
+from sitestream.plans.committed import CommittedTable
 from sitestream.schema import LANDED_COLUMNS, RECORD_KEY
 from sitestream.sinks.parquet import parquet_stream
 
@@ -66,6 +67,32 @@ def start_ingest(
     return queries, name
 
 
+def commit_stream(
+    source: DataFrame,
+    table: CommittedTable,
+    checkpoint: str,
+    fallback: bool = False,
+    dedupe: bool = True,
+    trigger: dict | None = None,
+    writer: str = "ingest",
+    on_commit: Callable[[], None] | None = None,
+) -> DataStreamWriter:
+    """The ingest into a table that is maintained in between: each micro-batch is one commit to its current state.
+
+    ``writer`` names the checkpoint to the table, which skips batches that it
+    has from it already. ``on_commit`` is called after each batch, when readers
+    see it; upkeep can run there while the stream goes on.
+    """
+
+    def append(rows: DataFrame, batch: int) -> None:
+        table.append(rows, writer, batch)
+        if on_commit:
+            on_commit()
+
+    stream = clean_stream(source, fallback=fallback, dedupe=dedupe).writeStream.foreachBatch(append)
+    return stream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+
+
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
     for q in queries:
         if q.isActive:

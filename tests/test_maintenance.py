@@ -71,6 +71,18 @@ def test_maintained_ingest_table_is_read_through_the_catalog(spark, sf001):
 
 
 
+def test_backfill_of_a_table_that_the_ingest_has_just_written(spark, sf001):
+    work = tempfile.mkdtemp(prefix="sitestream-fresh-")
+    topic = os.path.join(sf001, "site_topic.parquet")
+    _, name = run_ingest(spark, stream_topic(spark, topic), f"{work}/landed", f"{work}/ck", table="fresh", database="maintenance")
+    landed = rows_of(spark.table(name))
+    day = "2026-03-05"
+    nothing = read_landed(spark, f"{work}/landed").limit(0)
+    assert rows_of(backfill_dates(spark, name, nothing, day, day, f"{work}/v1")) == [r for r in landed if r[-1] != day]
+    again = read_landed(spark, f"{work}/landed")
+    assert rows_of(backfill_dates(spark, name, again, day, day, f"{work}/v2")) == landed
+
+
 def test_a_merge_writes_only_what_changes(spark, sf001):
     work = tempfile.mkdtemp(prefix="sitestream-merge-")
     topic = os.path.join(sf001, "site_topic.parquet")
