@@ -38,7 +38,7 @@ END = np.uint64(1)
 #: Words of the longest sequences that are counted.
 ORDER = 3
 HALF, LOWER = np.uint64(32), np.uint64(0xFFFFFFFF)
-PARTS = "shard int, ids binary, counts binary, name string, n long, total long, few array<long>"
+PARTS = "shard int, data binary, name string, n long, total long, few array<long>"
 
 
 class Level(NamedTuple):
@@ -83,28 +83,40 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[at], np.add.reduceat(counts, at) if len(at) else counts
 
 
-def _part(shard: int, ids: bytes = b"", counts: bytes = b"", name: str | None = None, n: int = 0, total: int = 0, few: tuple = ()) -> dict:
-    return {"shard": shard, "ids": ids, "counts": counts, "name": name, "n": n, "total": total, "few": list(few)}
+def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted keys and their counts: gaps of the upper halves, lower halves and counts, bytes of the same weight together."""
+    values = np.stack([np.diff(keys >> HALF, prepend=np.uint64(0)), keys & LOWER, counts.astype(np.uint64)]).astype("<u4")
+    planes = values.view(np.uint8).reshape(3, len(keys), 4).transpose(0, 2, 1)
+    return len(keys).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 12 * n, "zstd", asbytes=True), dtype=np.uint8).reshape(3, 4, n)
+    gaps, lower, counts = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4").reshape(3, n)
+    return np.cumsum(gaps, dtype=np.uint64) << HALF | lower, counts.astype(np.int64)
+
+
+def _part(shard: int, data: bytes = b"", name: str | None = None, n: int = 0, total: int = 0, few: tuple = ()) -> dict:
+    return {"shard": shard, "data": data, "name": name, "n": n, "total": total, "few": list(few)}
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    kinds = [pa.int32(), pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
     return pa.RecordBatch.from_pylist(rows, schema=pa.schema(list(zip(_part(0), kinds))))
 
 
 def _sent(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sorted keys cut at the bounds of the shards. Each half of a key goes by itself, which packs better."""
+    """Sorted keys cut at the bounds of the shards."""
     cuts = np.searchsorted(keys, bounds)
     for shard, (a, b) in enumerate(zip(cuts, np.append(cuts[1:], len(keys)))):
         if b > a:
-            halves = np.ascontiguousarray(keys[a:b]).view(np.uint32).reshape(-1, 2)
-            yield _batch([_part(shard, halves.T.tobytes(), counts[a:b].astype(np.uint32).tobytes())])
+            yield _batch([_part(shard, _packed(keys[a:b], counts[a:b]))])
 
 
 def _received(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for shard, ids, counts in zip(*(batch.column(c).to_pylist() for c in ("shard", "ids", "counts"))):
-        halves = np.frombuffer(ids, dtype=np.uint32).reshape(2, -1)
-        yield shard, np.ascontiguousarray(halves.T).view(np.uint64).ravel(), np.frombuffer(counts, dtype=np.uint32).astype(np.int64)
+    for shard, data in zip(batch.column("shard").to_pylist(), batch.column("data").to_pylist()):
+        yield shard, *(_unpacked(data) if data else (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
 
 
 def _counted(texts: DataFrame, keys_of, bounds: np.ndarray) -> DataFrame:
@@ -280,7 +292,12 @@ def _add_level(model: Model, texts: DataFrame, last: bool) -> Model:
         tails = keys & LOWER
         if depth:
             tails |= _tails(shared.value, depth - 1, (keys >> HALF).astype(np.int64)) << HALF
-        yield from _sent(*np.unique(tails, return_counts=True), bounds)
+        tails, lefts = np.unique(tails, return_counts=True)
+        if depth:  # what occurs once follows one word, so its count is right already
+            known = shared.value.levels[-1]
+            often = _counts_of(shared.value, known.first, known.counts, _found(shared.value, known, tails))[0] > 1
+            tails, lefts = tails[often], lefts[often]
+        yield from _sent(tails, lefts, bounds)
 
     out = written(_by_shard(_counted(texts, lambda t: _next_keys(shared.value, t), contexts[:-1].astype(np.uint64) << HALF), save_keys))
     rows = out.where("name is not null").select("shard", "name", "n", "few").collect()
