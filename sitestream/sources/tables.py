@@ -20,6 +20,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(target)
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that a Spark job has written to the end, in any store that Spark reads."""
+    store, target = _in_store(spark, path)
+    folders = [f.getPath() for f in store.listStatus(target)] if store.exists(target) else []
+    return [f.getName() for f in folders if path_exists(spark, f"{f.toString()}/_SUCCESS")]
+
+
 def _in_store(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target

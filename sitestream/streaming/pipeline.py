@@ -21,6 +21,7 @@ from sitestream.plans.catalog import declare_events_table, refresh_events_table
 from sitestream.plans.committed import CommittedTable
 from sitestream.schema import LANDED_COLUMNS, RECORD_KEY
 from sitestream.sinks.parquet import parquet_stream
+from sitestream.streaming.offsets import SeenOffsets
 
 # An extra sink: given the cleaned stream and its own checkpoint, start a query.
 ExtraSink = Callable[[DataFrame, str], StreamingQuery]
@@ -79,18 +80,22 @@ def commit_stream(
 ) -> DataStreamWriter:
     """The ingest into a table that is maintained in between: each micro-batch is one commit to its current state.
 
+    ``dedupe`` drops copies of records by ranges of offsets, kept beside the
+    checkpoint, so the stream needs no state of its own.
     ``writer`` names the checkpoint to the table, which skips batches that it
     has from it already. ``on_commit`` is called after each batch, when readers
     see it; upkeep can run there while the stream goes on.
     """
 
+    seen = SeenOffsets(f"{checkpoint.rstrip('/')}-seen")
+
     def append(rows: DataFrame, batch: int) -> None:
-        table.append(rows, writer, batch)
+        new = seen.new_records(rows, batch) if dedupe else rows
+        table.append(clean_stream(new, fallback=fallback, dedupe=False), writer, batch)
         if on_commit:
             on_commit()
 
-    stream = clean_stream(source, fallback=fallback, dedupe=dedupe).writeStream.foreachBatch(append)
-    return stream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    return source.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
 
 
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
