@@ -7,6 +7,8 @@ what the run wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,10 @@ from sitestream.sinks.topic import publish_frame, publish_stream, topic_frame
 from sitestream.sources.tables import read_commits, read_landed, stream_drops
 from sitestream.sources.topic import stream_topic
 from sitestream.streaming import stateful
+from sitestream.streaming.in_step import TablesInStep
 from sitestream.streaming.outcomes import REJECTED_SCHEMA, OutcomeBatches, outcome_stream
 from sitestream.streaming.pipeline import await_queries, clean_stream
 from sitestream.streaming.progress import BatchLog
-from sitestream.streaming.upsert import read_batches
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,32 +150,21 @@ TYPED = {
 }
 
 
+def typed_stream(source: DataFrame) -> DataFrame:
+    """A topic stream as classified records, each once, for the typed tables."""
+    return typed.classified_records(source.dropDuplicates(RECORD_KEY))
+
+
 def typed_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Write the five typed tables, dated rows only, each partitioned by date; summarise what was written."""
     work = fresh_folder(spark, "typed_tables_landing")
-    records = typed.classified_records(_topic_stream(spark, folder).dropDuplicates(RECORD_KEY))
-
-    def write_tables(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()  # one micro-batch, parsed once for five tables
-        try:
-            for kind, build in TYPED.items():
-                dated = build(rows).where(F.col("date").isNotNull())
-                dated.write.mode("overwrite").partitionBy("date").parquet(f"{work}/{kind}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
-
-    writer = records.writeStream.foreachBatch(write_tables).option("checkpointLocation", f"{work}/checkpoints")
-    await_queries([writer.trigger(availableNow=True).start()])
-    written = None
-    for kind, build in TYPED.items():
-        counts = (
-            read_batches(spark, f"{work}/{kind}", build(records).schema)
-            .groupBy(F.col("date").cast("string").alias("date"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(kind).alias("event_kind"), "date", "rows")
-        )
-        written = counts if written is None else written.unionByName(counts)
-    return written
+    records, sink = typed_stream(_topic_stream(spark, folder)), TablesInStep(f"{work}/tables", TYPED)
+    await_queries([records.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoints").trigger(availableNow=True).start()])
+    counts = [
+        rows.groupBy(F.col("date").cast("string").alias("date")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("event_kind"), "date", "rows")
+        for kind, rows in sink.read(spark, records.schema).items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _stateful_start(spark: SparkSession, folder: str, job: str, build, keys: list[str]):
