@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sitestream.operators import audit, typed
 from sitestream.operators.ingest import clean_topic, landed_rows, parse_records, with_event_time
 from sitestream.operators.repair import repaired_records
+from sitestream.operators.unknown_keys import land_with_unknown_keys, unknown_values
 from sitestream.plans.ingest import ingest_topic_folder
 from sitestream.plans.workspace import fresh_folder, table_path
 from sitestream.schema import LANDED_COLUMNS, LANDED_SCHEMA, RECORD_KEY
@@ -150,6 +151,14 @@ TYPED = {
 }
 
 
+def keep_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Land events with the keys that the schema does not know, and read those keys back from the landed table."""
+    work = fresh_folder(spark, "keep_unknown_keys")
+    rows = land_with_unknown_keys(_topic_stream(spark, folder).dropDuplicates(RECORD_KEY))
+    await_queries([parquet_stream(rows, f"{work}/landed", f"{work}/checkpoints").start()])
+    return unknown_values(spark.read.schema(rows.schema).parquet(f"{work}/landed"))
+
+
 def typed_stream(source: DataFrame) -> DataFrame:
     """A topic stream as classified records, each once, for the typed tables."""
     return typed.classified_records(source.dropDuplicates(RECORD_KEY))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitestream.functions.kinds import event_kind
-from sitestream.operators import audit, typed
+from sitestream.operators import action_patterns, audit, typed
 from sitestream.operators.ingest import parse_records, with_event_time
 from sitestream.plans.workspace import fresh_folder, table_path
 from sitestream.schema import FIELD_NAMES, RECORD_KEY
@@ -203,3 +203,8 @@ def land_batch(spark: SparkSession, folder: str) -> DataFrame:
     from sitestream.operators.ingest import land_topic
 
     return land_topic(_topic(spark, folder))
+
+
+def frequent_action_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered action patterns that at least a fiftieth of all session records hold."""
+    return action_patterns.frequent_action_patterns(sessions_typed(spark, folder))
