@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -34,23 +34,39 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 SECTIONS = set("article main section div body td".split())
 #: Elements whose content is left out up to their end tag, if they have one.
 HIDDEN = set("template noscript iframe svg select textarea button object canvas math".split())
-#: Elements whose content is not text of the article, and words in a class or id that say the same.
+#: Elements whose content is not text of the article, and words of classes, ids and roles that say the same.
 ASIDE = set("head nav footer aside menu dialog".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*)(?:$|[\s_-])", re.I
+ASIDE_WORDS = set(
+    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies footer menu nav navbar "
+    "navigation newsletter notice notices popup promo promotion related share sharing sidebar social sponsor sponsored sponsors".split()
+)
+#: Words that say nothing of what an element holds: a name of these and the ones above marks an aside, one with any other word does not.
+LAYOUT_WORDS = set(
+    "area articles bar block bottom box button buttons center column container content desktop form group icons inner item items layer left link links list main mobile "
+    "outer page panel post posts right section site slot stories thread top unit widget wrap wrapper".split()
 )
 #: Elements that hold the article or its titles whatever their names say.
 NEVER_ASIDE = set("html body main article h1 h2 h3 h4 h5 h6".split())
+#: Pages of a host from which on a part that all of them share word by word belongs to the template.
+FIXED_PAGES = 3
 #: An element of these ends an open one of the same kind: its end tag may be left out.
 ONE_AT_A_TIME = set("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^<>\"']++|\"[^\"<]*\"|'[^'<]*')*+)[^>]*>|<[!?][^>]*>", re.I | re.S
+    r"|<(/?)([a-z][^\s/>]*)((?:[^<>\"']++|\"[^\"]*\"(?=[\s/>])|'[^']*'(?=[\s/>])|\"[^\"<]*\"|'[^'<]*')*+)[^>]*>|<[!?][^>]*>", re.I | re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def _names_an_aside(attributes: str) -> bool:
+    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+        words = {w for w in re.split(r"[-_\d]+", name) if w}
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | LAYOUT_WORDS:
+            return True
+    return False
+
+
 def blocks(html: str) -> list[tuple[str, str]]:
     """The page's elements and texts in order, each with its path.
 
@@ -87,10 +103,11 @@ def blocks(html: str) -> list[tuple[str, str]]:
         else:
             if name in ONE_AT_A_TIME and names[way[-1]] == name:
                 way.pop()
-            named = name == "form" or name not in NEVER_ASIDE and ASIDE_NAMES.search(" ".join("".join(m) for m in _NAMES.findall(tag[4])))
+            named = name == "form" or name not in NEVER_ASIDE and _names_an_aside(tag[4])
+            of_site = name == "header" and not any(names[n] in ("article", "main") for n in way)
             found.append((len(names), ""))
             parents.append(way[-1])
-            asides.append("kind" if name in ASIDE else "name" if named else "")
+            asides.append("kind" if name in ASIDE or of_site else "name" if named else "")
             if name not in EMPTY:
                 way.append(len(names))
             names.append(name)
@@ -172,16 +189,18 @@ def host_of(url_col: str):
 
 
 def article_slots(elements: DataFrame) -> DataFrame:
-    """The path of the article's slot for each host.
+    """The path of the article's slot for each host, and the template's own parts inside it (``fixed``).
 
     Frame parts have the occurrence vector of the host's most common root
     element. Of the sections among them that are no asides, an ``article`` or
     ``main`` comes first, then the deepest that holds all text of the host but
-    the site's header and what is the same on every page.
+    what is the same on every page. Parts of any other slot that read the
+    same on every page of the host are the template's own, unless there are
+    fewer than ``FIXED_PAGES`` pages or nothing on them varies.
     """
     name, depth = F.element_at(F.split("path", "/"), -1), F.size(F.split("path", "/"))
     roots = elements.where(depth == 2).groupBy("host").agg(F.max_by("vector", F.struct("pages", "path")).alias("vector"), F.max("pages").alias("whole"))
-    own = elements.where(F.col("least").isNotNull() & ~F.col("path").contains("!") & ~F.col("path").rlike("^(/html)?(/body)?/header(/|$)"))
+    own = elements.where(F.col("least").isNotNull() & ~F.col("path").contains("!"))
     varies = (F.col("whole") == 1) | (F.col("pages") < F.col("whole")) | (F.col("least") < F.col("most"))
     # All paths between the first and the last in order begin with what these two have in common.
     place = F.concat("path", F.lit("/"))
@@ -191,11 +210,16 @@ def article_slots(elements: DataFrame) -> DataFrame:
     frame = elements.join(roots, ["host", "vector"]).where(name.isin(*SECTIONS) & ~F.col("path").contains("!")).join(ends, "host", "left")
     holds = F.coalesce(F.col("first").startswith(place) & F.col("last").startswith(place), F.lit(False))
     order = F.struct(name.isin("article", "main"), holds, F.when(holds, depth).otherwise(-depth), F.col("path"))
-    return frame.groupBy("host").agg(F.max_by("path", order).alias("slot"))
+    slots = frame.groupBy("host").agg(F.max_by("path", order).alias("slot"))
+    known = own.join(roots.select("host", "whole"), "host").withColumn("varies", varies)
+    same = ~F.col("varies") & (F.col("whole") >= FIXED_PAGES) & (name != "h1")
+    fixed = known.groupBy("host").agg(F.collect_set(F.when(same, F.col("path"))).alias("fixed"), F.bool_or("varies").alias("varies"))
+    in_article = F.element_at(F.split("slot", "/"), -1).isin("article", "main")
+    return slots.join(fixed, "host", "left").select("host", "slot", F.when(F.col("varies") & ~in_article & (F.size("fixed") > 0), F.col("fixed")).alias("fixed"))
 
 
-def main_text(html: str, slot: str | None) -> str:
-    """The article's blocks joined by empty lines.
+def main_text(html: str, slot: str | None, fixed: Collection[str] = ()) -> str:
+    """The article's blocks joined by empty lines, without those of ``fixed`` paths.
 
     They are taken from the host's slot; on a page without it, or with a
     ``main`` or else ``article`` elements of its own further inside, from
@@ -207,7 +231,7 @@ def main_text(html: str, slot: str | None) -> str:
     own = next((o for kind in ("/main", "/article") if (o := [p for p in paths if p.endswith(kind) and "!" not in p])), [])
     wider = own and not slot.endswith(("/article", "/main")) and all(within(p, slot) for p in own) if slot else True
     slots = [slot] if slot in paths and not wider else own or [""]
-    return "\n\n".join(text for path, text in found if text and "!" not in path and any(within(path, s) for s in slots))
+    return "\n\n".join(text for path, text in found if text and "!" not in path and path not in fixed and any(within(path, s) for s in slots))
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -216,17 +240,19 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
     A null or empty page has an empty text. Pages without a host in their
     address count as one host. Repeated pages each get their text.
     """
-    slots = written(article_slots(host_elements(pages, url_col, html_col)))
+    slots = written(article_slots(written(host_elements(pages, url_col, html_col))))
     usual = slots.groupBy("slot").count().orderBy(F.desc("count"), "slot").first()
     usual = usual["slot"] if usual else None
-    host, slot = free_name(pages, "page_host"), free_name(pages, "page_slot")
-    others = small_side(slots.where(F.col("slot") != F.lit(usual)).select(F.col("host").alias(host), F.col("slot").alias(slot)))
+    host, slot, fixed = (free_name(pages, f"page_{name}") for name in ("host", "slot", "fixed"))
+    others = slots.where((F.col("slot") != F.lit(usual)) | F.col("fixed").isNotNull())
+    others = small_side(others.select(F.col("host").alias(host), F.col("slot").alias(slot), F.col("fixed").alias(fixed)))
     joined = pages.join(others, host_of(url_col) == F.col(host), "left").drop(host)
     schema = StructType([StructField(f.name, f.dataType, True) for f in extended(pages, f"`{text_col}` string")])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h, s or usual) if h else "" for h, s in zip(batch.column(html_col).to_pylist(), batch.column(slot).to_pylist())]
+            rows = zip(*(batch.column(c).to_pylist() for c in (html_col, slot, fixed)))
+            texts = [main_text(h, s or usual, set(f or ())) if h else "" for h, s, f in rows]
             yield with_columns(batch, schema, **{text_col: pa.array(texts, pa.string())})
 
     return joined.mapInArrow(run, schema)

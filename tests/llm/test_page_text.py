@@ -55,7 +55,39 @@ def test_one_page_of_another_layout_does_not_widen_the_others(spark):
     page = "<body><div>Site name</div><p>Welcome</p>{}</body>"
     bodies = [*(f"<article><p>Text {i}</p></article>" for i in range(3)), "<article>A</article><article>B</article>", "<p>No article</p>"]
     got = run(spark, [("http://a.example/", page.format(b)) for b in bodies])
-    assert got == {0: "Text 0", 1: "Text 1", 2: "Text 2", 3: "A\n\nB", 4: "Site name\n\nWelcome\n\nNo article"}
+    assert got == {0: "Text 0", 1: "Text 1", 2: "Text 2", 3: "A\n\nB", 4: "Welcome\n\nNo article"}
+
+
+def test_site_header_goes_and_that_of_an_article_stays(spark):
+    pages = ["<body><header>Site name</header><h1>Title</h1><p>Text</p>", "<header><p>Site</p></header><article><header><h1>Title</h1></header><p>Text</p></article>"]
+    assert set(run(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]).values()) == {"Title\n\nText"}
+
+
+def test_parts_that_all_pages_of_a_host_share_are_template(spark):
+    page = "<body><div>Read us daily</div><h1>Title {0}</h1><p>Text {0}</p><p>More {0}</p><div>Made in Ulm</div>"
+    got = run(spark, [(f"http://a.example/{i}", page.format(i)) for i in range(4)])
+    assert got == {i: f"Title {i}\n\nText {i}\n\nMore {i}" for i in range(4)}
+    copies = run(spark, [(f"http://a.example/{i}", page.format(7)) for i in range(4)])
+    assert set(copies.values()) == {"Read us daily\n\nTitle 7\n\nText 7\n\nMore 7\n\nMade in Ulm"}
+
+
+def test_markup_in_quoted_values(spark):
+    page = '<article><p>One<img alt="a <b> c"> two</p><p title=\'x > y < z\'>Three</p><p a="open>Four</p><p b="c">Five</p></article>'
+    assert run(spark, [("http://a.example/", page)]) == {0: "One two\n\nThree\n\nFour\n\nFive"}
+
+
+def test_names_count_as_a_whole(spark):
+    stays = ["share-price", "notice-of-intent", "has-sidebar", "comment-on-law", "ad-hoc"]
+    goes = ["adsbygoogle", "commentlist", "share-buttons", "cookie-notice", "ad ad-slot-2", "related_posts", "site-footer", "x nav-bar"]
+    page = "<article><p>Text</p>{}</article>".format("".join(f'<div class="{n}">{n}</div>' for n in stays + goes))
+    assert run(spark, [("http://a.example/", page)]) == {0: "\n\n".join(["Text", *stays])}
+
+
+def test_empty_table_and_clashing_columns(spark):
+    table = spark.createDataFrame([("http://a.example/", "<p>x</p>", 1, 2)], "url string, html string, TEXT int, page_slot int")
+    out = page_text.extract(table)
+    assert out.columns == ["url", "html", "page_slot", "text"] and out.first().text == "x"
+    assert page_text.extract(table.limit(0)).collect() == []
 
 
 def test_every_page_of_the_table(spark, sf01):
