@@ -194,8 +194,8 @@ def article_slots(elements: DataFrame) -> DataFrame:
     Frame parts have the occurrence vector of the host's most common root
     element. Of the sections among them that are no asides, an ``article`` or
     ``main`` comes first, then the deepest that holds all text of the host but
-    what is the same on every page. Parts of any other slot that read the
-    same on every page of the host are the template's own, unless there are
+    what is the same on every page. Sections of any other slot that read
+    the same on every page of the host are the template's own, unless there are
     fewer than ``FIXED_PAGES`` pages or nothing on them varies.
     """
     name, depth = F.element_at(F.split("path", "/"), -1), F.size(F.split("path", "/"))
@@ -212,7 +212,7 @@ def article_slots(elements: DataFrame) -> DataFrame:
     order = F.struct(name.isin("article", "main"), holds, F.when(holds, depth).otherwise(-depth), F.col("path"))
     slots = frame.groupBy("host").agg(F.max_by("path", order).alias("slot"))
     known = own.join(roots.select("host", "whole"), "host").withColumn("varies", varies)
-    same = ~F.col("varies") & (F.col("whole") >= FIXED_PAGES) & (name != "h1")
+    same = ~F.col("varies") & (F.col("whole") >= FIXED_PAGES) & name.isin(*SECTIONS)
     fixed = known.groupBy("host").agg(F.collect_set(F.when(same, F.col("path"))).alias("fixed"), F.bool_or("varies").alias("varies"))
     in_article = F.element_at(F.split("slot", "/"), -1).isin("article", "main")
     return slots.join(fixed, "host", "left").select("host", "slot", F.when(F.col("varies") & ~in_article & (F.size("fixed") > 0), F.col("fixed")).alias("fixed"))
