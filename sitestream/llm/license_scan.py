@@ -26,6 +26,16 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 #: Usual wordings of licence notices, with their labels.
 TEMPLATES = [
+    ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
+    ("cc-by", "licensed under a creative commons attribution 3 0 unported license"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 3 0 unported license"),
+    ("mit", "spdx license identifier mit"),
+    ("apache-2", "spdx license identifier apache 2 0"),
+    ("bsd", "spdx license identifier bsd 3 clause"),
+    ("gpl-2", "spdx license identifier gpl 2 0"),
+    ("gpl-3", "spdx license identifier gpl 3 0"),
+    ("mpl-2", "spdx license identifier mpl 2 0"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("apache-2", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
@@ -125,11 +135,14 @@ def notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", con
     """
     texts = _texts(docs, id_col, text_col)
     found = _containing(texts.select("id", plain("text").alias("plain")), texts, contained)
-    found = found.select("id", F.xxhash64("plain").alias("body"), _passages().alias("passages")).where(F.size("passages") > 0)
+    passages = found.select("id", F.xxhash64("plain").alias("body"), F.explode(_passages()).alias("p"))
     rank = lambda p: F.struct(p["share"], p["spare"], p["label"])
     same = lambda p, q: F.size(F.array_intersect(p["at"], q["at"])) * 2 > F.least(F.size(p["at"]), F.size(q["at"]))
-    every = found.groupBy("id", "body").agg(F.array_distinct(F.flatten(F.collect_list("passages"))).alias("every"))
-    closest = F.filter("every", lambda p: ~F.exists("every", lambda q: (q["label"] != p["label"]) & (rank(q) > rank(p)) & same(p, q)))
+    # Only passages that begin close to each other can have words in common, so each is compared in its own stretch of the text.
+    stretch = F.floor(F.element_at("p.at", 1) / max(STRETCH * len(t.split()) for _, t in TEMPLATES))
+    near = passages.withColumn("own", stretch).withColumn("stretch", F.explode(F.sequence(F.col("own") - 1, F.col("own") + 1)))
+    every = near.groupBy("id", "body", "stretch").agg(F.collect_set("p").alias("every"), F.collect_set(F.when(F.col("own") == F.col("stretch"), F.col("p"))).alias("held"))
+    closest = F.filter("held", lambda p: ~F.exists("every", lambda q: (q["label"] != p["label"]) & (rank(q) > rank(p)) & same(p, q)))
     return every.select("id", F.explode(closest).alias("best")).groupBy("id").agg(F.collect_set("best.label").alias("near"), F.max("best.share").alias("share"))
 
 

@@ -1,4 +1,6 @@
+import random
 import re
+import time
 
 from sitestream.llm import license_scan
 
@@ -52,5 +54,57 @@ def test_every_notice_of_a_line_is_found(make_docs):
     assert rows == {0: ["bsd", "mit"], 1: ["gpl-2", "gpl-3"], 2: ["cc-by-sa"], 3: ["lgpl"]}
 
 
+def test_standard_notices_have_labels(make_docs):
+    texts = {
+        "gpl-2": "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.",
+        "gpl-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "cc-by": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "apache-2": "# SPDX-License-Identifier: Apache-2.0",
+        "mit": "// SPDX-License-Identifier: MIT",
+    }
+    rows = {r.doc_id: r.labels for r in license_scan.scan(make_docs(list(texts.values()))).collect()}
+    assert rows == {i: [label] for i, label in enumerate(texts)}
+
+
+def notices_by_hand(text, contained=90):
+    """Labels and best share, from every window of every template and all pairs of them."""
+    words, found = WORD.findall(text.lower()), []
+    for label, template in license_scan.TEMPLATES:
+        wanted, longest = set(template.split()), 2 * len(template.split())
+        for start in range(len(words)):
+            at = {}
+            for i in range(start, min(start + longest, len(words))):
+                if words[i] in wanted:
+                    at.setdefault(words[i], i)
+            if words[start] in wanted and 100 * len(at) >= contained * len(wanted):
+                places = sorted(at.values())
+                found.append((len(at) / len(wanted), places[0] - places[-1], label, set(places)))
+    best = [p for p in found if not any(q[2] != p[2] and q[:3] > p[:3] and 2 * len(p[3] & q[3]) > min(len(p[3]), len(q[3])) for q in found)]
+    return {p[2] for p in best}, max((p[0] for p in best), default=None)
+
+
+def test_notices_equal_trying_every_window(make_docs):
+    """Made-up texts of whole, shortened and mixed notices."""
+    draw = random.Random(6)
+    texts = []
+    for _ in range(80):
+        words = []
+        for _, t in draw.sample(license_scan.TEMPLATES, draw.randint(1, 4)):
+            words += [w for w in t.split() if draw.random() > 0.04] + [draw.choice(["x", "license", "the"]) for _ in range(draw.choice([0, 1, 9, 70]))]
+        texts.append(" ".join(words))
+    got = {r.id: (set(r.near), r.share) for r in license_scan.notices(make_docs(texts)).collect()}
+    want = {i: found for i, t in enumerate(texts) if (found := notices_by_hand(t))[0]}
+    assert got == want and len(want) > 50
+
+
+def test_time_follows_the_number_of_notices(spark, make_docs):
+    of, times = dict(license_scan.TEMPLATES), []
+    for n in (200, 200, 800):
+        begun = time.monotonic()
+        assert license_scan.scan(make_docs([f"{of['bsd']} and so on. " * n])).first().labels == ["bsd"]
+        times.append(time.monotonic() - begun)
+    assert times[2] < 8 * times[1]
+
+
 def test_empty_table(make_docs):
     assert license_scan.scan(make_docs([])).count() == 0
