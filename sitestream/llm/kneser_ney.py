@@ -42,7 +42,7 @@ PARTS = "shard int, data binary, name string, n long, total long, few array<long
 
 
 class Level(NamedTuple):
-    """Sequences of one length. Each has its context's number in the upper half of its key, its last word's in the lower."""
+    """Sequences of one length, by keys of their context's number and their last word's."""
 
     contexts: np.ndarray  # number of the first context of each shard, and of all
     first: np.ndarray  # number of the first sequence of each shard, and of all
@@ -53,7 +53,7 @@ class Level(NamedTuple):
 
 
 class Model(NamedTuple):
-    """File names and totals of a trained model; each length but the last may have up to 2**32 sequences."""
+    """File names and totals of a trained model."""
 
     folder: str
     shards: int
@@ -67,6 +67,20 @@ class Model(NamedTuple):
     kinds: int  # distinct pairs
     spread: float  # the share of probability that words by themselves leave to be spread evenly
 
+    @property
+    def word_bits(self) -> np.uint64:
+        """The lower bits of a sequence's key, which hold its last word; the others have the number of its context."""
+        return np.uint64(max(1, int(self.first[-1]).bit_length()))
+
+    def keys(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return contexts.astype(np.uint64) << self.word_bits | words.astype(np.uint64)
+
+    def contexts_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> self.word_bits).astype(np.int64)
+
+    def last_words_of(self, keys: np.ndarray) -> np.ndarray:
+        return keys & ((np.uint64(1) << self.word_bits) - np.uint64(1))
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts with an end mark after each; where each text begins."""
@@ -213,7 +227,7 @@ def _load_counts(folder: str, name: str, at: np.ndarray) -> np.ndarray:
 def _found(model: Model, level: Level, keys: np.ndarray) -> np.ndarray:
     """The numbers of sorted distinct sequences; -1 for unknown ones."""
     out = np.full(len(keys), -1, dtype=np.int64)
-    cuts = np.searchsorted(keys >> HALF, level.contexts.astype(np.uint64))
+    cuts = np.searchsorted(model.contexts_of(keys), level.contexts)
     for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a and level.keys[shard]:
             known = load(model.folder, level.keys[shard])
@@ -232,7 +246,7 @@ def _placed(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list
     contexts, sequences = [before], []
     for level in model.levels:
         both = (contexts[-1] >= 0) & (words >= 0)
-        keys, where = np.unique(contexts[-1][both].astype(np.uint64) << HALF | words[both].astype(np.uint64), return_inverse=True)
+        keys, where = np.unique(model.keys(contexts[-1][both], words[both]), return_inverse=True)
         at = np.full(len(words), -1, dtype=np.int64)
         at[both] = _found(model, level, keys)[where]
         sequences.append(at)
@@ -246,7 +260,7 @@ def _next_keys(model: Model, texts: pa.Array) -> np.ndarray:
     """The sequences of training texts that are one word longer than the model's."""
     _, words, contexts, _ = _placed(model, texts)
     full = contexts[-1] >= 0
-    return contexts[-1][full].astype(np.uint64) << HALF | words[full].astype(np.uint64)
+    return model.keys(contexts[-1][full], words[full])
 
 
 def _tails(model: Model, depth: int, numbers: np.ndarray) -> np.ndarray:
@@ -257,14 +271,14 @@ def _tails(model: Model, depth: int, numbers: np.ndarray) -> np.ndarray:
         if b > a:
             keys[a:b] = load(model.folder, level.keys[shard])[numbers[a:b] - level.first[shard]]
     if not depth:
-        return keys & LOWER
-    distinct, where = np.unique(_tails(model, depth - 1, (keys >> HALF).astype(np.int64)) << HALF | keys & LOWER, return_inverse=True)
+        return model.last_words_of(keys)
+    distinct, where = np.unique(model.keys(_tails(model, depth - 1, model.contexts_of(keys)), model.last_words_of(keys)), return_inverse=True)
     return _found(model, model.levels[depth - 1], distinct)[where].astype(np.uint64)
 
 
-def _summed(folder: str, contexts: np.ndarray, shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+def _summed(model: Model, contexts: np.ndarray, shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
     """Save the final counts of a shard's sequences, and their sums by context."""
-    left, n = (keys >> HALF).astype(np.int64) - contexts[shard], int(contexts[shard + 1] - contexts[shard])
+    folder, left, n = model.folder, model.contexts_of(keys) - contexts[shard], int(contexts[shard + 1] - contexts[shard])
     sums = np.concatenate([np.bincount(left, weights=w, minlength=n) for w in (counts, counts == 1, counts == 2, counts > 2)])
     return _part(shard, name=f"{_save_counts(folder, counts)} {_save_counts(folder, sums)}", n=len(keys), few=tuple(_few(counts).tolist()))
 
@@ -280,26 +294,26 @@ def _add_level(model: Model, texts: DataFrame, last: bool) -> Model:
     spark, folder, shards, depth = texts.sparkSession, model.folder, model.shards, len(model.levels)
     below = model.levels[-1] if depth else None
     total = int((below or model).first[-1])
-    if total >= 1 << 32:
+    if total.bit_length() + int(model.word_bits) > 64:
         raise ValueError(f"{total} sequences of {depth + 1} words are too many to be numbered; train with a lower order")
     contexts = np.arange(shards + 1) * total // shards if depth else model.first
-    bounds = below.contexts[:-1].astype(np.uint64) << HALF if depth else model.first[:-1].astype(np.uint64)
+    bounds = model.keys(below.contexts[:-1], np.zeros(shards)) if depth else model.first[:-1].astype(np.uint64)
     shared = spark.sparkContext.broadcast(model)
 
     def save_keys(shard: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        part = _summed(folder, contexts, shard, keys, counts) if last else _part(shard, name=f"{_save_counts(folder, counts)} -", n=len(keys))
+        part = _summed(shared.value, contexts, shard, keys, counts) if last else _part(shard, name=f"{_save_counts(folder, counts)} -", n=len(keys))
         yield _batch([part | {"name": f"{save(folder, keys)} {part['name']}"}])
-        tails = keys & LOWER
+        held, tails = shared.value, shared.value.last_words_of(keys)
         if depth:
-            tails |= _tails(shared.value, depth - 1, (keys >> HALF).astype(np.int64)) << HALF
+            tails = held.keys(_tails(held, depth - 1, held.contexts_of(keys)), tails)
         tails, lefts = np.unique(tails, return_counts=True)
         if depth:  # what occurs once follows one word, so its count is right already
-            known = shared.value.levels[-1]
-            often = _counts_of(shared.value, known.first, known.counts, _found(shared.value, known, tails))[0] > 1
+            known = held.levels[-1]
+            often = _counts_of(held, known.first, known.counts, _found(held, known, tails))[0] > 1
             tails, lefts = tails[often], lefts[often]
         yield from _sent(tails, lefts, bounds)
 
-    out = written(_by_shard(_counted(texts, lambda t: _next_keys(shared.value, t), contexts[:-1].astype(np.uint64) << HALF), save_keys))
+    out = written(_by_shard(_counted(texts, lambda t: _next_keys(shared.value, t), model.keys(contexts[:-1], np.zeros(shards))), save_keys))
     rows = out.where("name is not null").select("shard", "name", "n", "few").collect()
     found = {r["shard"]: r for r in rows}
     keys = [found[s]["name"].split()[0] if s in found else "" for s in range(shards)]
@@ -312,7 +326,7 @@ def _add_level(model: Model, texts: DataFrame, last: bool) -> Model:
                 known = load(folder, below.keys[shard])
                 counts = _load_counts(folder, below.counts[shard], np.arange(len(known))).astype(np.int64)
                 counts[np.searchsorted(known, tails)] = lefts
-                yield _batch([_summed(folder, below.contexts, shard, known, counts)])
+                yield _batch([_summed(shared.value, below.contexts, shard, known, counts)])
         else:
             dense = np.zeros(int(model.first[shard + 1] - model.first[shard]), dtype=np.uint32)
             dense[tails.astype(np.int64) - model.first[shard]] = lefts
