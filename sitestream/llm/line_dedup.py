@@ -3,11 +3,12 @@
 Most lines of a corpus occur once, so the work is to find the few that do not
 without moving the others. One pass over the texts sends 64-bit line hashes to
 slices of two Bloom filters, one of hashes seen once and one of hashes seen
-again. The second filter has a fixed size, so it can go to every task. Another
-pass keeps only the lines that it suspects; those are counted exactly by a
-128-bit digest, the document that keeps the line is chosen, and each document
-gets its own list of lines to drop. A full filter lets more lines through to
-the exact count and never loses a repeated one.
+again. Both grow with the input, the second up to a size that can go to every
+task. Another pass keeps only the lines that it suspects; those are counted
+exactly by a 128-bit digest, and the document that keeps the line is chosen.
+While few lines are repeated, they are sent to the texts; beyond that each
+document gets its own list of lines to drop. A full filter lets more lines
+through to the exact count and never loses a repeated one.
 """
 
 from __future__ import annotations
@@ -24,11 +25,15 @@ from pyspark.sql.types import StructField, StructType
 
 from sitestream.llm.frames import extended, free_name, join_counted, read_documents, with_columns, written
 
-#: The filters are cut into so many slices by the top bits of a hash.
-SLICES = 64
-#: Bits of each slice of the filter of lines seen once (it stays in its task) and seen again (2**27 bits in all, 16 MB).
+#: The filters are cut into slices by the top bits of a hash: so many at least, and one for so many bytes of text.
+SLICES, SLICE_BYTES = 64, 400_000_000
+#: Bits of each slice of the filter of lines seen once (it stays in its task) and seen again.
 ONCE_BITS, AGAIN_BITS = 1 << 25, 1 << 21
+#: The slices of lines seen again get smaller beyond so many bits in all (128 MB), since every task needs them.
+MOST_AGAIN_BITS = 1 << 30
 PROBES = 4
+#: Up to so many repeated lines are sent to all tasks.
+SENT_LINES = 200_000
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -48,12 +53,20 @@ def _probes(hashes: np.ndarray, bits: int) -> np.ndarray:
     return np.stack([((hashes + step * np.uint64(i)) & np.uint64(bits - 1)).astype(np.int64) for i in range(PROBES)])
 
 
-def _slice_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(58)).astype(np.int64)
+def _slice_of(hashes: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of each hash; ``slices`` is a power of two."""
+    return (hashes >> np.uint64(65 - slices.bit_length())).astype(np.int64)
+
+
+def slices_for(text_bytes: int) -> int:
+    """How many slices a corpus of so many bytes needs."""
+    return max(SLICES, 1 << (text_bytes // SLICE_BYTES).bit_length())
 
 
 def _repeated_filter(texts: DataFrame, min_chars: int) -> np.ndarray:
     """The filter of line hashes that at least two documents have, one row of packed bits a slice."""
+    slices = slices_for(texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0)
+    again_bits = min(AGAIN_BITS, MOST_AGAIN_BITS // slices)
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +77,7 @@ def _repeated_filter(texts: DataFrame, min_chars: int) -> np.ndarray:
                         found += key[:8] if key else b""
             values, counts = np.unique(np.frombuffer(bytes(found), dtype=np.uint64), return_counts=True)
             values = np.repeat(values, np.minimum(counts, 2))  # twice says enough
-            cuts = np.searchsorted(_slice_of(values), np.arange(SLICES + 1))
+            cuts = np.searchsorted(_slice_of(values, slices), np.arange(slices + 1))
             rows = [(s, values[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             yield pa.RecordBatch.from_pydict({"slice": pa.array([s for s, _ in rows], pa.int32()), "data": pa.array([d for _, d in rows], pa.binary())})
 
@@ -79,18 +92,18 @@ def _repeated_filter(texts: DataFrame, min_chars: int) -> np.ndarray:
                 if number != current:
                     if current is not None:
                         yield full(current, again)
-                    current, once, again = number, np.zeros(ONCE_BITS, dtype=bool), np.zeros(AGAIN_BITS, dtype=bool)
+                    current, once, again = number, np.zeros(ONCE_BITS, dtype=bool), np.zeros(again_bits, dtype=bool)
                 values, counts = np.unique(np.frombuffer(data, dtype=np.uint64), return_counts=True)
                 places = _probes(values, ONCE_BITS)
                 seen = (counts > 1) | once[places].all(axis=0)
                 once[places] = True
-                again[_probes(values[seen], AGAIN_BITS)] = True
+                again[_probes(values[seen], again_bits)] = True
         if current is not None:
             yield full(current, again)
 
     parts = texts.mapInArrow(hashes, "slice int, data binary").repartition("slice").sortWithinPartitions("slice")
-    filters = np.zeros((SLICES, AGAIN_BITS // 8), dtype=np.uint8)
-    for row in parts.mapInArrow(fill, "slice int, data binary").collect():  # at most SLICES rows of AGAIN_BITS / 8 bytes
+    filters = np.zeros((slices, again_bits // 8), dtype=np.uint8)
+    for row in parts.mapInArrow(fill, "slice int, data binary").collect():  # at most MOST_AGAIN_BITS / 8 bytes
         filters[row["slice"]] = np.frombuffer(zlib.decompress(row["data"]), dtype=np.uint8)
     return filters
 
@@ -100,8 +113,8 @@ def _suspected(filters: np.ndarray, keys: list[bytes]) -> list[bytes]:
     if not keys:
         return keys
     hashes = np.frombuffer(b"".join(k[:8] for k in keys), dtype=np.uint64)
-    places = _probes(hashes, AGAIN_BITS)
-    bits = filters[_slice_of(hashes), places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1
+    places = _probes(hashes, filters.shape[1] * 8)
+    bits = filters[_slice_of(hashes, len(filters)), places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1
     return [keys[i] for i in np.flatnonzero(bits.all(axis=0))]
 
 
@@ -132,24 +145,32 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
 
     lines = written(ids.mapInArrow(suspects, StructType([ids.schema["id"], *StructType.fromDDL("key binary")])))
     repeated = written(lines.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs))
-    drops = join_counted(lines, repeated, "key", lines.count()).where(~F.col("id").eqNullSafe(F.col("keeper"))).groupBy("id").agg(F.collect_list("key").alias("keys"))
-
-    owner, keys = free_name(docs, "line_owner"), free_name(docs, "line_keys")
-    drops = drops.select(F.col("id").alias(owner), F.col("keys").alias(keys))
-    joined = docs.join(drops, F.col(id_col).eqNullSafe(F.col(owner)), "left").drop(owner)
+    few = repeated.limit(SENT_LINES + 1).count() <= SENT_LINES
+    if few:
+        keepers = spark.sparkContext.broadcast({bytes(r.key): r.keeper for r in repeated.select("key", "keeper").collect()})
+        joined, by = docs, id_col
+    else:
+        drops = join_counted(lines, repeated, "key", lines.count()).where(~F.col("id").eqNullSafe(F.col("keeper"))).groupBy("id").agg(F.collect_list("key").alias("keys"))
+        owner, by = free_name(docs, "line_owner"), free_name(docs, "line_keys")
+        joined = docs.join(drops.select(F.col("id").alias(owner), F.col("keys").alias(by)), F.col(id_col).eqNullSafe(F.col(owner)), "left").drop(owner)
     schema = extended(docs, "n_lines long, n_dropped long")
 
+    def without_repeated(lines: list[bytes], own) -> list[bytes]:
+        """The lines that stay. ``own`` is the document's id or, if many lines are repeated, its list of those to drop."""
+        if few:
+            return [line for line in lines if keepers.value.get(line_key(line, min_chars), own) == own]
+        gone = set(own or ())
+        return [line for line in lines if line_key(line, min_chars) not in gone] if gone else lines
+
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, before, dropped = [], [], []
-            for text, gone in zip(batch.column(text_col).cast(pa.binary()).to_pylist(), batch.column(keys).to_pylist()):
+            for text, own in zip(batch.column(text_col).cast(pa.binary()).to_pylist(), batch.column(by).to_pylist()):
                 lines = (text or b"").split(b"\n")
+                kept = without_repeated(lines, own)
                 before.append(len(lines))
-                if gone:
-                    gone = set(gone)
-                    lines = [line for line in lines if line_key(line, min_chars) not in gone]
-                dropped.append(before[-1] - len(lines))
-                texts.append(b"\n".join(lines))
+                dropped.append(len(lines) - len(kept))
+                texts.append(b"\n".join(kept))
             yield with_columns(
                 batch, schema, **{text_col: pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(before, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
             )

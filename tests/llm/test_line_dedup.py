@@ -1,9 +1,12 @@
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sitestream.llm import line_dedup
+from sitestream.llm.frames import read_documents
 
 NOTICE = "All rights reserved by the publisher."
 
@@ -33,6 +36,11 @@ def check(docs):
     return got
 
 
+@pytest.fixture(params=[line_dedup.SENT_LINES, 0], ids=["lines sent to texts", "lines listed by document"], autouse=True)
+def sent_lines(request, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SENT_LINES", request.param)
+
+
 def test_equals_counting_by_hand(make_docs, odd_texts):
     long_word = "ä" * 19
     notices = [f"text {i}\n  {NOTICE.upper() if i % 2 else NOTICE}\t\n{long_word}\n{NOTICE}" for i in range(9)]
@@ -62,3 +70,19 @@ def test_a_full_filter_loses_nothing(make_docs, monkeypatch):
     keys = [line_dedup.line_key(f"{NOTICE} {i}".encode(), 20) for i in range(50)]
     full = np.full((line_dedup.SLICES, 1), 255, dtype=np.uint8)
     assert line_dedup._suspected(full, keys) == keys
+
+
+def test_slices_follow_the_size_of_the_corpus(make_docs, monkeypatch):
+    assert [line_dedup.slices_for(n) for n in (0, 10**9, 10**14)] == [64, 64, 262_144]
+    monkeypatch.setattr(line_dedup, "SLICE_BYTES", 10)
+    monkeypatch.setattr(line_dedup, "MOST_AGAIN_BITS", 1 << 16)
+    check(make_docs([f"{NOTICE}\n{NOTICE} {i % 40}" for i in range(200)]))
+
+
+def test_report(spark, sf001):
+    """Every column of the report against the documents' lines counted by hand."""
+    rows = [(r.doc_id, r.text) for r in read_documents(spark, sf001).collect()]
+    want = {i: (n, gone, sha256(text.encode()).hexdigest()) for i, (n, gone, text) in brute(rows).items()}
+    report = line_dedup.repeated_line_report(spark, sf001)
+    assert report.dtypes == [("doc_id", "bigint"), ("n_lines", "bigint"), ("n_dropped", "bigint"), ("kept_sha256", "string")]
+    assert {r[0]: tuple(r[1:]) for r in report.collect()} == want and any(gone for _, gone, _ in want.values())
