@@ -1,8 +1,16 @@
 import random
 
+import pytest
+
+from sitestream.llm import components as module
 from sitestream.llm.components import components
 
 
+@pytest.fixture(params=[module.BROADCAST_ROWS, 0], ids=["few nodes", "many nodes"], autouse=True)
+def broadcast_rows(request, monkeypatch):
+    monkeypatch.setattr(module, "BROADCAST_ROWS", request.param)
+
+
 def brute(links):
     """Join groups link by link."""
     group = {}
