@@ -9,8 +9,9 @@ named by the first non-null id field; money is rounded half up to cents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sitestream.operators import commerce, email_history, identity, paths, related, reports, sampling, sessions
+from sitestream.operators import commerce, email_history, identity, paths, pseudonyms, related, reports, sampling, sessions
 from sitestream.operators.ingest import land_topic
 from sitestream.plans.workspace import fresh_folder, table_path
 from sitestream.sources.tables import read_landed
@@ -279,6 +280,17 @@ r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity D
 SELECT product_id, CAST(rank AS INTEGER) AS rank, related_id, shared_users, similarity FROM r WHERE rank <= 10"""
 
 
+#: Stands in for a secret where the copy is only a demonstration; a real copy needs a key of its own.
+DEMO_KEY = "site-demo-key"
+
+
+def pseudonymised_copy(spark: SparkSession, folder: str, key: str = DEMO_KEY) -> DataFrame:
+    """Write a copy of the landed table for analysts, with pseudonyms for user ids and e-mail addresses."""
+    path = fresh_folder(spark, "pseudonymised_copy")
+    pseudonyms.pseudonymise(_landed(spark, folder), key).hint("rebalance", F.col("date")).write.partitionBy("date").parquet(path)
+    return read_landed(spark, path)
+
+
 def user_email_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's e-mail addresses with the period each was valid.
 
