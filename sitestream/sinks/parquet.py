@@ -3,8 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+#: Tasks that write the rows of one date, and so the files it gets from a micro-batch, at most.
+TASKS_PER_DATE = 8
+
+
+def gather_dates(rows: DataFrame, partition_by: str = "date") -> DataFrame:
+    """Bring the rows of each date to a few tasks before they are written by date.
+
+    Each task writes a file for every date it has rows of. A stream with state
+    spreads all dates over all its tasks, which would make tasks times dates files.
+    """
+    return rows.repartition(partition_by, F.spark_partition_id() % TASKS_PER_DATE)
+
 
 def parquet_stream(
     df: DataFrame,
@@ -16,7 +29,8 @@ def parquet_stream(
 ) -> DataStreamWriter:
     """Append a stream to Parquet under ``date=YYYY-MM-DD`` folders."""
     writer = (
-        df.writeStream.format("parquet")
+        (gather_dates(df, partition_by) if partition_by else df)
+        .writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitestream.sinks.parquet import gather_dates
 from sitestream.sources.tables import finished_folders
 from sitestream.streaming.upsert import read_batches
 
@@ -33,7 +34,7 @@ class TablesInStep:
         try:
             for name, build in self.tables.items():
                 dated = build(rows).where(F.col("date").isNotNull())
-                dated.write.mode("overwrite").partitionBy("date").parquet(f"{self.root}/{name}/{BATCH}={batch_id}")
+                gather_dates(dated).write.mode("overwrite").partitionBy("date").parquet(f"{self.root}/{name}/{BATCH}={batch_id}")
         finally:
             rows.unpersist()
         batch.sparkSession.range(0).write.mode("overwrite").parquet(f"{self.root}/_complete/{BATCH}={batch_id}")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitestream.sinks.parquet import gather_dates
 from sitestream.sources.tables import finished_folders
 
 BATCH = "_batch"
@@ -55,9 +56,10 @@ class KeyedBatches:
             self._write(self.read(updates.sparkSession, batch_id + 1), f"{self.root}-folded", batch_id)
 
     def _write(self, rows: DataFrame, root: str, batch_id: int) -> None:
-        writer = rows.write.mode("overwrite")
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
+            writer = gather_dates(rows, self.partition_by).write.mode("overwrite").partitionBy(self.partition_by)
+        else:
+            writer = rows.write.mode("overwrite")
         writer.parquet(f"{root}/{BATCH}={batch_id}")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:

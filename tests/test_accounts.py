@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 
@@ -15,8 +16,10 @@ from sitestream.operators.repair import repaired_records
 from sitestream.plans import landed as landed_plans
 from sitestream.plans import streams
 from sitestream.schema import LANDED_SCHEMA, TOPIC_SCHEMA
+from sitestream.sinks.parquet import TASKS_PER_DATE
 from sitestream.sources.tables import read_landed
 from sitestream.sources.topic import read_topic, stream_topic
+from sitestream.streaming.in_step import TablesInStep
 from sitestream.streaming.outcomes import OutcomeBatches, outcome_stream
 from sitestream.streaming.pipeline import await_queries
 from sitestream.streaming.progress import BatchLog
@@ -76,6 +79,29 @@ def test_every_batch_is_accounted_for_across_restarts(spark, tmp_path):
     assert [(r.offset, r.reason) for r in sink.rejected(spark).orderBy("offset").collect()] == [(1, "malformed"), (3, "empty_payload")]
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Streams started now have three times as many tasks as may write a date."""
+    kept = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(3 * TASKS_PER_DATE))
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", kept)
+
+
+def date_files(table) -> int:
+    return len(list(table.rglob("date=2026-03-01/*.parquet")))
+
+
+def test_typed_tables_get_few_files_a_date(spark, tmp_path, many_tasks):
+    click = '{"timestamp": "2026-03-01T10:00:00", "event_id": "e%d", "event_type": "click"}'  # made up
+    topic_of(spark, [click % i for i in range(300)]).write.parquet(str(tmp_path / "topic"))
+    records = streams.typed_stream(stream_topic(spark, str(tmp_path / "topic")))
+    sink = TablesInStep(str(tmp_path / "out"), streams.TYPED)
+    await_queries([records.writeStream.foreachBatch(sink).option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start()])
+    assert sink.read(spark, records.schema)["user_click"].count() == 300
+    assert 1 <= date_files(tmp_path / "out" / "user_click") <= TASKS_PER_DATE
+
+
 def test_no_batch_gives_no_rows(spark, tmp_path):
     sink = OutcomeBatches(str(tmp_path / "none"))
     assert sink.progress(spark).count() == sink.rejected(spark).count() == sink.landed(spark).count() == 0
