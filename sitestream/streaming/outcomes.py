@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from sitestream.functions.parsing import decode_body
 from sitestream.operators.ingest import parse_records, reject_reason, with_event_time
 from sitestream.schema import FIELD_NAMES, LANDED_COLUMNS, LANDED_SCHEMA, RECORD_KEY
+from sitestream.sinks.parquet import gather_dates
 from sitestream.streaming.upsert import read_batches
 
 BATCH = "batch_id"
@@ -57,7 +58,7 @@ class OutcomeBatches:
         rows = batch.persist()  # one micro-batch, parsed once for three outputs
         try:
             records, lands = rows.where(~F.col("arrived")), F.col("reason").isNull()
-            self._write(records.where(lands).select(*LANDED_COLUMNS), "landed", batch_id, "date")
+            self._write(gather_dates(records.where(lands).select(*LANDED_COLUMNS)), "landed", batch_id, "date")
             self._write(records.where(~lands).select(*REJECTED_COLUMNS), "rejected", batch_id)
             n_input = F.count_if("arrived")
             figures = rows.agg(

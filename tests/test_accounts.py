@@ -102,6 +102,15 @@ def test_typed_tables_get_few_files_a_date(spark, tmp_path, many_tasks):
     assert 1 <= date_files(tmp_path / "out" / "user_click") <= TASKS_PER_DATE
 
 
+def test_landed_and_mended_records_get_few_files_a_date(spark, tmp_path, many_tasks):
+    mendable = '[{"timestamp": "2026-03-01T10:00:00"}]'  # made up: an array of one event
+    topic_of(spark, [GOOD, mendable] * 150).write.parquet(str(tmp_path / "site_topic.parquet"))
+    work, sink = streams._file_outcomes(spark, str(tmp_path), "few_files")
+    assert sink.landed(spark).count() == 150 and 1 <= date_files(Path(work) / "ingest" / "landed") <= TASKS_PER_DATE
+    mended = streams.quarantine_replay(spark, str(tmp_path))
+    assert mended.count() == 150 and 1 <= len(mended.inputFiles()) <= TASKS_PER_DATE
+
+
 def test_no_batch_gives_no_rows(spark, tmp_path):
     sink = OutcomeBatches(str(tmp_path / "none"))
     assert sink.progress(spark).count() == sink.rejected(spark).count() == sink.landed(spark).count() == 0
