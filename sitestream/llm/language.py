@@ -137,6 +137,21 @@ def word_scores(text: Letters, model: Model) -> np.ndarray:
     return out
 
 
+def scored_words(batch: pa.RecordBatch, text_col: str, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The scores and the letters of each word of a batch, and how many words each text has.
+
+    Arrays of single characters take much more memory than those of words, so
+    they are made for a few texts at a time.
+    """
+    scores, letters, counts = [], [], []
+    for part in slices(batch, text_col):
+        text = _letters(part.column(text_col))
+        scores.append(word_scores(text, model))
+        letters.append(text.end - text.start)
+        counts.append(np.diff(np.searchsorted(text.start, text.bounds)))
+    return np.concatenate(scores), np.concatenate(letters), np.concatenate(counts)
+
+
 def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """The labelling of the words with the largest sum of scores, less ``penalty`` for each change inside a text.
 
@@ -188,16 +203,14 @@ def label_languages(docs: DataFrame, model: Model, text_col: str = "text", penal
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
             for part in slices(batch, text_col, SLICE_CHARS):
-                text, rows = _letters(part.column(text_col)), part.num_rows
-                first = np.searchsorted(text.start, text.bounds)
-                if model.languages:
-                    path = best_path(word_scores(text, model), first, penalty)
-                else:
-                    path = np.zeros(len(text.start), dtype=np.int16)
-                row = np.repeat(np.arange(rows), np.diff(first))
+                rows = part.num_rows
+                scores, sizes, counts = scored_words(part, text_col, model)
+                first = np.concatenate([[0], np.cumsum(counts)])
+                path = best_path(scores, first, penalty) if model.languages else np.zeros(len(sizes), dtype=np.int16)
+                row = np.repeat(np.arange(rows), counts)
                 letters = np.zeros((rows, len(names)))
-                np.add.at(letters, (row, path), text.end - text.start)
-                known = (np.diff(first) > 0) & bool(model.languages)
+                np.add.at(letters, (row, path), sizes)
+                known = (counts > 0) & bool(model.languages)
                 top = np.where(known, letters.argmax(axis=1), len(names) - 1)
                 share = np.where(known, letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1), 0.0)
                 change = np.ones(len(path), dtype=bool) & bool(model.languages)

@@ -1,7 +1,9 @@
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from sitestream.llm import language
 
@@ -41,6 +43,21 @@ def test_learns_and_labels_spans(make_docs):
     assert rows[0].score == 1.0 and rows[4].score == 0.0 and 0.5 < rows[3].score < 1
 
 
+def test_memory_follows_words_not_characters():
+    draw = random.Random(3)
+    texts = [text(draw, "aa", 40_000) for _ in range(40)]  # about 10 MB
+    model = language.Model(["aa"], np.zeros((1, language.BUCKETS), np.float32), np.ones((len(language.SCRIPTS), 1), bool))
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    language.scored_words(batch.slice(0, 1), "text", model)  # fills the tables of characters
+    tracemalloc.start()
+    scores, letters, counts = language.scored_words(batch, "text", model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.tolist() == [40_000] * 40 and len(scores) == len(letters) == counts.sum()
+    assert letters.sum() == sum(len(t) - t.count(" ") for t in texts)
+    assert peak < 14 * sum(map(len, texts))
+
+
 def test_nothing_to_learn_from(make_docs):
     model = language.train(make_docs(["some words", None], [None, "en"]))
     assert [r.lang_pred for r in language.label_languages(make_docs(["some words"]), model).collect()] == ["und"]
