@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sitestream.llm.frames import extended, lists, read_documents, with_columns
+from sitestream.llm.frames import extended, lists, read_documents, returns_memory, with_columns
 from sitestream.llm.words import slices
 
 #: The pattern of byte-level tokenizers: contractions, then words, numbers and other signs with a space before, then white space.
@@ -174,6 +174,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
     schema = StructType([StructField(f.name, f.dataType, True) for f in schema])
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @returns_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
@@ -194,6 +195,7 @@ def decode(docs: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_co
     schema = StructType([StructField(f.name, f.dataType, True) for f in schema])
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @returns_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _encoder(shared.value).vocabulary
         for batch in batches:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sitestream.llm.frames import extended, lists, read_documents, with_columns, written
+from sitestream.llm.frames import extended, lists, read_documents, returns_memory, with_columns, written
 from sitestream.llm.words import NOT_ALPHANUMERIC, Words, hash_ngrams, hash_words, slices
 from sitestream.plans.workspace import table_path
 
@@ -90,6 +90,7 @@ def _count_shingles(texts: DataFrame, wanted: dict[int, np.ndarray]) -> dict[int
     """How often each wanted shingle, given by its length, occurs in all texts."""
     shared = texts.sparkSession.sparkContext.broadcast({size: (keys, _near(keys)) for size, keys in wanted.items()})
 
+    @returns_memory
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {size: np.zeros(len(keys), dtype=np.int64) for size, (keys, _) in shared.value.items()}
         for batch in batches:
@@ -190,6 +191,7 @@ def mark_contamination(
 def _marker(shared, schema: StructType, text_col: str, again: bool):
     """The pass that looks for one block of windows; ``again``: it adds to what earlier passes found."""
 
+    @returns_memory
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, names = shared.value
         for batch in batches:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,34 @@ def lists(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), values)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, where the C library offers that."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def returns_memory(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Let a function for ``mapInArrow`` give back what it has freed, after each batch and at the end of its task.
+
+    Spark keeps Python workers for later tasks, and the C library keeps the
+    memory of freed arrays and texts. So each worker would go on holding about
+    the most that any of its tasks has used.
+    """
+
+    def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            return_memory()
+
+    @wraps(run)
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(one_by_one(batches))
+        return_memory()
+
+    return task
+
+
 def sum_arrays(df: DataFrame, keys: list[str], partitions: int | None = None, kind: type = np.int64) -> DataFrame:
     """Add up the arrays of ``kind`` in the binary column ``counts`` by key, one running sum a key and task."""
 

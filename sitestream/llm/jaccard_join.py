@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitestream.llm.components import components
-from sitestream.llm.frames import free_name, join_counted, lists, read_documents, small_side, written
+from sitestream.llm.frames import free_name, join_counted, lists, read_documents, returns_memory, small_side, written
 from sitestream.llm.words import WHITE_SPACE, hash_ngrams, hash_sequence, hash_words, slices
 
 #: Classes that meet at one place are searched in blocks of about so many classes and shingles.
@@ -52,6 +52,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int, keep: str) -> DataFra
     others = [f for f in docs.schema if f.name != "text"]
     added = "n long, class binary" + ("" if keep == "none" else ", shingles array<long>")
 
+    @returns_memory
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sitestream.llm.frames import extended, lists, read_documents, remainder, sum_arrays, with_columns
+from sitestream.llm.frames import extended, lists, read_documents, remainder, returns_memory, sum_arrays, with_columns
 from sitestream.llm.words import slices
 
 #: First code points of blocks of scripts, in order, with the script's name.
@@ -43,8 +43,10 @@ SCRIPT_SHARE = 0.01
 #: Log probability that a change of language costs.
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
-#: Characters of text labelled at once; the pass over words has a step for each word of the longest text.
-SLICE_CHARS = 8 << 20
+#: Bytes of text labelled at once; the pass over words has a step for each word of the longest text.
+SLICE_CHARS = 4 << 20
+#: Bytes of text held as arrays of single characters at once, which take some 60 times as much.
+LETTER_BYTES = 512 << 10
 
 
 class Letters(NamedTuple):
@@ -93,10 +95,11 @@ def train(labelled: DataFrame) -> Model:
     """Count the letter trigrams of ``text`` by ``lang`` over all rows; rows without either are left out."""
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
 
+    @returns_memory
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", LETTER_BYTES):
                 langs = np.array(part.column("lang").to_pylist(), dtype=object)
                 for lang in set(langs):
                     text = _letters(part.column("text").filter(pa.array(langs == lang)))
@@ -144,7 +147,7 @@ def scored_words(batch: pa.RecordBatch, text_col: str, model: Model) -> tuple[np
     they are made for a few texts at a time.
     """
     scores, letters, counts = [], [], []
-    for part in slices(batch, text_col):
+    for part in slices(batch, text_col, LETTER_BYTES):
         text = _letters(part.column(text_col))
         scores.append(word_scores(text, model))
         letters.append(text.end - text.start)
@@ -198,6 +201,7 @@ def label_languages(docs: DataFrame, model: Model, text_col: str = "text", penal
     schema = StructType([StructField(f.name, f.dataType, True) for f in schema])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @returns_memory
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], dtype=object)

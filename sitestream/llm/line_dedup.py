@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sitestream.llm.frames import extended, free_name, join_counted, read_documents, with_columns, written
+from sitestream.llm.frames import extended, free_name, join_counted, read_documents, returns_memory, with_columns, written
+from sitestream.llm.words import slices as text_slices
 
 #: The filters are cut into slices by the top bits of a hash: so many at least, and one for so many bytes of text.
 SLICES, SLICE_BYTES = 64, 400_000_000
@@ -68,13 +69,15 @@ def _repeated_filter(texts: DataFrame, min_chars: int) -> np.ndarray:
     slices = slices_for(texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0)
     again_bits = min(AGAIN_BITS, MOST_AGAIN_BITS // slices)
 
+    @returns_memory
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = bytearray()
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
-                if text:
-                    for key in {line_key(line, min_chars) for line in text.split(b"\n")}:
-                        found += key[:8] if key else b""
+            for part in text_slices(batch, batch.schema.names[0]):
+                for text in part.column(0).cast(pa.binary()).to_pylist():
+                    if text:
+                        for key in {line_key(line, min_chars) for line in text.split(b"\n")}:
+                            found += key[:8] if key else b""
             values, counts = np.unique(np.frombuffer(bytes(found), dtype=np.uint64), return_counts=True)
             values = np.repeat(values, np.minimum(counts, 2))  # twice says enough
             cuts = np.searchsorted(_slice_of(values, slices), np.arange(slices + 1))
@@ -132,16 +135,17 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     ids = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     filters = spark.sparkContext.broadcast(_repeated_filter(ids.select("text"), min_chars))
 
+    @returns_memory
     def suspects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (p for batch in batches for p in text_slices(batch, "text")):
             rows, found = [], []
-            for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+            for row, text in enumerate(part.column("text").cast(pa.binary()).to_pylist()):
                 if text:
                     keys = {line_key(line, min_chars) for line in text.split(b"\n")} - {None}
                     kept = _suspected(filters.value, list(keys))
                     rows += [row] * len(kept)
                     found += kept
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), pa.array(found, pa.binary())], names=["id", "key"])
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(rows, pa.int64())), pa.array(found, pa.binary())], names=["id", "key"])
 
     lines = written(ids.mapInArrow(suspects, StructType([ids.schema["id"], *StructType.fromDDL("key binary")])))
     repeated = written(lines.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs))
@@ -162,17 +166,18 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
         gone = set(own or ())
         return [line for line in lines if line_key(line, min_chars) not in gone] if gone else lines
 
+    @returns_memory
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (p for batch in batches for p in text_slices(batch, text_col)):
             texts, before, dropped = [], [], []
-            for text, own in zip(batch.column(text_col).cast(pa.binary()).to_pylist(), batch.column(by).to_pylist()):
+            for text, own in zip(part.column(text_col).cast(pa.binary()).to_pylist(), part.column(by).to_pylist()):
                 lines = (text or b"").split(b"\n")
                 kept = without_repeated(lines, own)
                 before.append(len(lines))
                 dropped.append(len(lines) - len(kept))
                 texts.append(b"\n".join(kept))
             yield with_columns(
-                batch, schema, **{text_col: pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(before, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
+                part, schema, **{text_col: pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(before, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
             )
 
     return joined.mapInArrow(apply, StructType([StructField(f.name, f.dataType, True) for f in schema]))

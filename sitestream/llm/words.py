@@ -25,7 +25,7 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(0x80) if not chr(b).isalnum())
 
 #: A slice of a batch that is worked on at once holds about so many bytes of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
